@@ -132,7 +132,11 @@ class Conflation:
 
     @cached_property
     def renamed(self) -> DataFrame:
-        return self._stage("renamed", lambda: matching.apply_renames(self.qualified, self.crosswalk), schemas.RENAMED)
+        return self._stage(
+            "renamed",
+            lambda: matching.apply_renames(self.qualified, self.crosswalk).orderBy("source_street", "district"),
+            schemas.RENAMED,
+        )
 
     # -- OSM streets and the catalog ------------------------------------------------
     @cached_property
