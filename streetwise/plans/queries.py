@@ -349,3 +349,18 @@ def lookup_title(spark, root):
 def geocode_label_rank(spark, root):
     g = geocoding(spark, root)
     return search.geocode_label_rank(g.requests, g.results)
+
+
+# -- incremental ------------------------------------------------------------------
+
+
+def incremental_address_upsert(spark, root, days_per_step: int = 120):
+    from streetwise.plans.incremental import upsert_daily
+
+    return upsert_daily(spark, _src(spark, root).address_points, new_run_dir(spark, "address_upsert"), days_per_step)
+
+
+def incremental_gazetteer_refresh(spark, root, days_per_step: int = 120):
+    from streetwise.plans.incremental import incremental_gazetteer_refresh as refresh
+
+    return refresh(spark, root, new_run_dir(spark, "gazetteer_refresh"), days_per_step)

@@ -15,11 +15,16 @@ def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
 class Sources:
     """Lazy access to the input tables of one data folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
+        self.overrides = dict(overrides or {})
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name in ("overrides", "spark", "root"):
+            raise AttributeError(name)
+        if name in self.overrides:
+            return self.overrides[name]
         if name in schemas.INPUTS:
             return read_input(self.spark, self.root, name)
         raise AttributeError(name)
