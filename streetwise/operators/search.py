@@ -32,7 +32,7 @@ FIELD_WEIGHTS = {"name": 4, "name_ru": 2, "name_en": 2, "old_name": 2}
 NUMBER_WEIGHT = 9
 STREET_RESULTS = 10
 HOUSE_RESULTS = 3
-DEFAULT_HOT_KEYS = 2000
+DEFAULT_HOT_KEYS = 200
 _SEP = "\u0001"
 
 
@@ -124,44 +124,56 @@ def _rank(df: DataFrame, part: list[str], order: list[Column], k: int, name: str
     return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= k)
 
 
-def _position_scores(cands: DataFrame, qt: DataFrame, pairs: DataFrame, index: DataFrame) -> DataFrame:
-    """Best match per (query_id, key, pos) of candidate keys: best, ex (0/1)."""
-    rows = (
-        cands.join(qt, "query_id")
-        .join(pairs, "q")
-        .join(index.withColumnRenamed("token", "t"), ["t", "key"])
-        .select(
-            "query_id", "key", "pos", (F.col("weight") * F.col("unit")).alias("s"), (F.col("d") == 0).cast("int").alias("e")
-        )
-    )
-    return rows.groupBy("query_id", "key", "pos").agg(F.max("s").alias("best"), F.max("e").alias("ex"))
+def token_pairs(requests: DataFrame, index: DataFrame) -> DataFrame:
+    """Accepted fuzzy pairs between the requests' tokens and the index vocabulary."""
+    return fuzzy_pairs(request_tokens(one_per_request(requests)), index.select(F.col("token").alias("t")))
 
 
-def street_search(requests: DataFrame, index: DataFrame, k: int = STREET_RESULTS, hot_keys: int = DEFAULT_HOT_KEYS):
-    """(hits, position scores) of the ``k`` best keys per request.
+def candidate_positions(
+    requests: DataFrame,
+    index: DataFrame,
+    k: int = STREET_RESULTS,
+    hot_keys: int = DEFAULT_HOT_KEYS,
+    pairs: DataFrame | None = None,
+) -> DataFrame:
+    """Best match per (query_id, key, pos) for every candidate key of every request.
 
-    hits: query_id, rank, key, score, exact_hits.  Position scores: query_id,
-    key, pos, best, ex for the hit keys, reused by house search.
+    Ordinary tokens contribute through a plain join from request tokens to
+    their postings.  Frequent tokens are joined the other way round: from the
+    candidate keys to their frequent postings and then to the request's
+    frequent token matches, so they never fan a request out to the whole
+    gazetteer.
     """
     qt = request_tokens(one_per_request(requests))
-    pairs = fuzzy_pairs(qt, index.select(F.col("token").alias("t")))
+    if pairs is None:
+        pairs = token_pairs(requests, index)
     hot = (
         index.groupBy("token")
         .agg(F.countDistinct("key").alias("keys"))
         .where(F.col("keys") > hot_keys)
         .select(F.col("token").alias("t"))
     )
-    pairs_hot = pairs.join(hot, "t", "left_semi")
-    pairs_cold = pairs.join(hot, "t", "left_anti")
     idx = index.withColumnRenamed("token", "t")
-    cand_cold = qt.join(pairs_cold.select("q", "t"), "q").join(idx.select("t", "key"), "t").select("query_id", "key")
-    # frequent tokens: the best k keys per distinct multiset of frequent request tokens
-    hot_q = qt.join(pairs_hot.select("q").distinct(), "q", "left_semi")
-    sig = hot_q.groupBy("query_id").agg(F.array_sort(F.collect_list("q")).alias("sig"))
+    idx_hot = idx.join(hot, "t", "left_semi")
+    idx_cold = idx.join(hot, "t", "left_anti")
+    matches = qt.join(pairs, "q").select(
+        "query_id", "pos", "q", "t", (F.col("d") == 0).cast("int").alias("e"), "unit"
+    )
+    matches_hot = matches.join(hot, "t", "left_semi")
+    matches_cold = matches.join(hot, "t", "left_anti")
+    cold = matches_cold.join(idx_cold, "t").select(
+        "query_id", "key", "pos", (F.col("weight") * F.col("unit")).alias("s"), "e"
+    )
+    # the best k keys by frequent tokens alone, once per distinct multiset of such tokens
+    sig = (
+        matches_hot.select("query_id", "pos", "q").distinct()
+        .groupBy("query_id")
+        .agg(F.array_sort(F.collect_list("q")).alias("sig"))
+    )
     elems = sig.select("sig").distinct().select("sig", F.posexplode("sig").alias("i", "q"))
     contrib = (
-        elems.join(pairs_hot, "q")
-        .join(idx, "t")
+        elems.join(pairs.join(hot, "t", "left_semi"), "q")
+        .join(idx_hot, "t")
         .groupBy("sig", "i", "key")
         .agg(F.max(F.col("weight") * F.col("unit")).alias("s"), F.max((F.col("d") == 0).cast("int")).alias("e"))
         .groupBy("sig", "key")
@@ -169,8 +181,17 @@ def street_search(requests: DataFrame, index: DataFrame, k: int = STREET_RESULTS
     )
     top_hot = _rank(contrib, ["sig"], [F.desc("score"), F.desc("exact_hits"), F.asc("key")], k, "r")
     cand_hot = sig.join(top_hot.select("sig", "key"), "sig").select("query_id", "key")
-    cands = cand_cold.unionByName(cand_hot).distinct()
-    per_pos = _position_scores(cands, qt, pairs, index)
+    cands = cold.select("query_id", "key").unionByName(cand_hot).distinct()
+    warm = (
+        cands.join(idx_hot.select("key", "t", "weight"), "key")
+        .join(matches_hot, ["query_id", "t"])
+        .select("query_id", "key", "pos", (F.col("weight") * F.col("unit")).alias("s"), "e")
+    )
+    return cold.unionByName(warm).groupBy("query_id", "key", "pos").agg(F.max("s").alias("best"), F.max("e").alias("ex"))
+
+
+def rank_streets(per_pos: DataFrame, k: int = STREET_RESULTS):
+    """(hits, position scores of the hit keys) from candidate position scores."""
     scored = (
         per_pos.groupBy("query_id", "key")
         .agg(F.sum("best").alias("score"), F.sum("ex").cast("int").alias("exact_hits"))
@@ -182,6 +203,15 @@ def street_search(requests: DataFrame, index: DataFrame, k: int = STREET_RESULTS
     return hits, hit_pos
 
 
+def street_search(requests: DataFrame, index: DataFrame, k: int = STREET_RESULTS, hot_keys: int = DEFAULT_HOT_KEYS):
+    """(hits, position scores) of the ``k`` best keys per request.
+
+    hits: query_id, rank, key, score, exact_hits.  Position scores: query_id,
+    key, pos, best, ex for the hit keys, reused by house search.
+    """
+    return rank_streets(candidate_positions(requests, index, k, hot_keys), k)
+
+
 def search_streets(requests: DataFrame, index: DataFrame, k: int = STREET_RESULTS, hot_keys: int = DEFAULT_HOT_KEYS) -> DataFrame:
     """The ``k`` best-matching keys per request."""
     return street_search(requests, index, k, hot_keys)[0]
