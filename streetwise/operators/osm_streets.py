@@ -144,3 +144,50 @@ def street_segment_components(ways: DataFrame, max_rounds: int | None = None) ->
         .join(sizes, "label")
         .select("way_id", "name", F.col("label").alias("component_id"), "ways")
     )
+
+
+# Reference statements, for testing against an independent engine.
+_CURRENT = """
+  cur_ways AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY version DESC) rn FROM osm_ways) WHERE rn = 1),
+  cur_rels AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY version DESC) rn FROM osm_relations) WHERE rn = 1),
+  cur_nodes AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY version DESC) rn FROM osm_nodes) WHERE rn = 1)
+"""
+
+STREET_ENTITIES_SQL = f"""
+WITH {_CURRENT}
+SELECT 'relation' AS entity_type, id, tags['name'] AS name, tags['name:ru'] AS name_ru,
+       tags['name:en'] AS name_en, tags['old_name'] AS old_name
+FROM cur_rels WHERE tags['type'] = 'associatedStreet'
+UNION ALL
+SELECT 'way', id, tags['name'], tags['name:ru'], tags['name:en'], tags['old_name']
+FROM cur_ways WHERE tags IS NOT NULL AND map_contains(tags, 'highway')
+"""
+
+EXTRACT_STREET_ALIASES_SQL = f"""
+SELECT DISTINCT name, name_ru, name_en, old_name FROM ({STREET_ENTITIES_SQL}) s
+"""
+
+OSM_STREET_CENTERS_SQL = f"""
+WITH {_CURRENT},
+  refs AS (
+    SELECT id AS way_id, tags['name'] AS title, unnest(nodes) AS node_id
+    FROM cur_ways WHERE tags IS NOT NULL AND map_contains(tags, 'highway') AND length(tags['name']) > 0
+  )
+SELECT way_id, any_value(title) AS title, (min(n.lon) + max(n.lon)) / 2 AS lon, (min(n.lat) + max(n.lat)) / 2 AS lat
+FROM refs JOIN cur_nodes n ON n.id = refs.node_id
+GROUP BY way_id
+"""
+
+OSM_DANGLING_REFS_SQL = f"""
+WITH {_CURRENT},
+  refs AS (
+    SELECT 'way' AS parent_type, id AS parent_id, 'node' AS member_type, unnest(nodes) AS ref FROM cur_ways
+    UNION ALL
+    SELECT 'relation', id, m.type, m.ref FROM (SELECT id, unnest(members) AS m FROM cur_rels)
+  )
+SELECT DISTINCT parent_type, parent_id, member_type, ref FROM refs
+WHERE ref IS NOT NULL AND (
+     (member_type = 'node' AND ref NOT IN (SELECT id FROM osm_nodes))
+  OR (member_type = 'way' AND ref NOT IN (SELECT id FROM osm_ways))
+  OR (member_type = 'relation' AND ref NOT IN (SELECT id FROM osm_relations)))
+"""

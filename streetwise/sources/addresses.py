@@ -67,3 +67,17 @@ def ingest_address_points(spark: SparkSession, points: DataFrame, out_dir: str)
         lambda: records.where(F.col("reason").isNull()).select(*ADDRESS_COLUMNS),
         schemas.ADDRESS_POINTS,
     )
+
+
+# Reference statement of the ingest rule, for testing against an independent engine.
+INGEST_ADDRESS_POINTS_SQL = """
+SELECT lon, lat, number, street, unit, city, district, region, postcode, id, hash, updated_at, loaded_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY hash ORDER BY loaded_at) AS rn FROM address_points
+) t
+WHERE rn = 1
+  AND street IS NOT NULL AND street <> ''
+  AND number IS NOT NULL AND number <> ''
+  AND lon IS NOT NULL AND lat IS NOT NULL
+  AND lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90
+"""

@@ -53,3 +53,18 @@ def dedupe_osm_entities(nodes: DataFrame, ways: DataFrame, relations: DataFrame)
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference statement of the deduplication, for testing against an independent engine.
+DEDUPE_OSM_ENTITIES_SQL = """
+WITH e AS (
+  SELECT 'node' AS entity_type, id, version, changed_at, tags FROM osm_nodes
+  UNION ALL SELECT 'way', id, version, changed_at, tags FROM osm_ways
+  UNION ALL SELECT 'relation', id, version, changed_at, tags FROM osm_relations
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY entity_type, id ORDER BY version DESC) AS rn FROM e
+)
+SELECT entity_type, id, version, changed_at,
+       CASE WHEN tags IS NULL OR cardinality(tags) = 0 THEN NULL ELSE tags END AS tags
+FROM r WHERE rn = 1
+"""
