@@ -364,3 +364,10 @@ def incremental_gazetteer_refresh(spark, root, days_per_step: int = 120):
     from streetwise.plans.incremental import incremental_gazetteer_refresh as refresh
 
     return refresh(spark, root, new_run_dir(spark, "gazetteer_refresh"), days_per_step)
+
+
+def learned_search_ranker(spark, root):
+    from streetwise.operators.ranker import learned_search_ranker as rank
+
+    g = geocoding(spark, root)
+    return rank(g.requests, g.results)
