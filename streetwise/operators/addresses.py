@@ -37,8 +37,10 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
 def locate_addresses(valid: DataFrame, districts: DataFrame, cell_deg: float = spatial.DEFAULT_CELL_DEG) -> DataFrame:
     """One row per (point, district name) whose polygon contains the point, border included."""
     pts = valid.select("hash", "street", "number", "lon", "lat")
-    hits = spatial.point_in_polygon_join(pts, districts, ["relation_id", "name"], cell_deg=cell_deg)
-    located = hits.select("hash", "street", "number", "lon", "lat", F.col("name").alias("district"))
+    hits = spatial.point_in_polygon_join(pts, districts, ["relation_id"], cell_deg=cell_deg)
+    # names ride along by polygon id; a polygon without a name tag still locates points
+    names = districts.select("relation_id", F.col("name").alias("district"))
+    located = hits.join(names, "relation_id").select("hash", "street", "number", "lon", "lat", "district")
     return located.dropDuplicates(["hash", "district"])
 
 
