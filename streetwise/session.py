@@ -53,7 +53,7 @@ def _latest_commit(spark: SparkSession, path: str) -> str | None:
     return names[-1].split("@", 1)[1]
 
 
-def _commit(spark: SparkSession, path: str, attempt: str) -> None:
+def commit_attempt(spark: SparkSession, path: str, attempt: str) -> None:
     """Record ``attempt`` as the current contents of ``path``.
 
     Commit files are only ever added: each is written under a temporary name
@@ -94,7 +94,7 @@ def write_committed(df: DataFrame, path: str, partition_by: list[str] | None = N
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{path}/{attempt}")
-    _commit(spark, path, attempt)
+    commit_attempt(spark, path, attempt)
 
 
 def stage(spark: SparkSession, path: str, build, schema=None) -> DataFrame:
@@ -120,3 +120,25 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(shared_dir(df.sparkSession) + "/rdd-checkpoints")
     return df.checkpoint(eager=True)
+
+
+def batch_folders(spark: SparkSession, folder: str, prefix: str = "batch-") -> list[str]:
+    """Names of the per-batch subfolders of ``folder``, sorted."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    return sorted(str(s.getPath().getName()) for s in fs.listStatus(path) if str(s.getPath().getName()).startswith(prefix))
+
+
+def union_committed(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """All committed per-batch tables below ``folder`` as one frame."""
+    frames = [committed_table(spark, f"{folder}/{b}", schema) for b in batch_folders(spark, folder)]
+    frames = [f for f in frames if f is not None]
+    if not frames:
+        return spark.createDataFrame([], schema)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

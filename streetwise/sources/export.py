@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetwise import schemas
-from streetwise.session import _commit, committed_path
+from streetwise.session import commit_attempt, committed_path
 
 GAZETTEER_JSON = "key string, alt map<string,string>, h map<string,array<double>>"
 ALT_FIELDS = ("name", "name_ru", "name_en", "old_name", "district")
@@ -32,7 +32,7 @@ def gazetteer_records(gazetteer: DataFrame) -> DataFrame:
 def _publish(df_writer_fn, spark: SparkSession, out_dir: str) -> str:
     attempt = f"attempt-{uuid.uuid4().hex[:12]}"
     df_writer_fn(f"{out_dir}/{attempt}")
-    _commit(spark, out_dir, attempt)
+    commit_attempt(spark, out_dir, attempt)
     return f"{out_dir}/{attempt}"
 
 
