@@ -9,6 +9,7 @@ uncommitted stage without deleting anything a previous run left behind.
 
 from __future__ import annotations
 
+import tempfile
 import time
 import uuid
 
@@ -16,12 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as set on the session."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder, as set on the session.
+
+    A session that runs in one process on this machine may leave it unset and gets a new
+    temporary folder; on a cluster, where executors could not see such a folder, that is an error.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their stages")
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their stages")
+        path = tempfile.mkdtemp(prefix="streetwise-")
+        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 
