@@ -3,13 +3,42 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from streetwise.llm import packing, token_files
+from streetwise.llm import packing, quality_rules, token_files, toxicity
 from streetwise.llm.tables import read_table
 from streetwise.llm.word_tokens import default_tokenizer
 from streetwise.session import new_run_dir
 
 
+TOXIC_FROM = 0.3
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, by models fitted on the labelled rows that are not held out."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    held_out = toxicity.is_held_out(F.col("doc_id"))
+    model = toxicity.fit_toxicity(docs, labels.where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    )
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document."""
+    return quality_rules.judge_documents(read_table(spark, root, "documents")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "rejected_by",
+    )
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every document's pieces with their places in training sequences of 2048 ids."""
     return packing.pack_documents(read_table(spark, root, "documents"), default_tokenizer())
