@@ -1,13 +1,13 @@
-"""Toxicity scores from two class-conditional Kneser-Ney models of how words are spelled.
+"""Toxicity scores from two class-conditional Kneser-Ney models of how words begin.
 
 One model is fitted on toxic documents, one on ordinary documents.  Each predicts the
-next letter of a word from the three before it.  Only that longest context keeps counts
-per class; a rare or unseen one backs off to continuation counts that both classes
-share, so an expression without evidence favours neither.  Spelling models recognise the
-inflected forms of an insult from its stem.
+next letter of a word from all letters before it, up to the sixth, so the inflected forms
+of an insult are recognised by their stem.  Only these beginnings keep counts per
+class; a rare or unseen one backs off to continuation counts of shorter sequences that
+both classes share, so an expression without evidence favours neither.
 
-The log likelihood ratio of a document, normalised by its length, and those of its
-strongest words are turned into a probability by a logistic curve fitted on labelled
+The log likelihood ratio of a document, normalised by its number of words, and those of
+its strongest words are turned into a probability by a logistic curve fitted on labelled
 rows that the spelling models have not seen.
 """
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -24,10 +24,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ORDER = 4  # letters of a sequence: one predicted, three before it
+DEPTH = 6  # letters of a word's beginning, its end counting as one
+SHARED = 4  # letters of the longest sequence with shared counts
 DISCOUNT = 0.75
 STRONGEST = 3
-SLOT_BITS = 22
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 @cache
@@ -36,57 +37,64 @@ def _letters() -> np.ndarray:
     return np.array([chr(c).isalpha() for c in range(1 << 16)])
 
 
-def letter_sequences(text: str | None) -> np.ndarray:
-    """For each letter and word end of ``text``, the letter and the up to three before it in its word.
+def word_beginnings(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the beginnings of each word of ``text``, and the last letters of each beginning.
 
-    Each is a 64-bit number of four 16-bit characters, the predicted one last; 0 stands for the
-    border of a word.  A null text or one without letters has none.
+    Row ``i`` belongs to word ``i``; column ``n`` holds a 64-bit hash of its first ``n + 1``
+    letters, and the last four of them as 16-bit characters in one number.  The end of a word
+    counts as a letter; beyond it both are 0.  A text without letters has no rows.
     """
     units = np.frombuffer((text or "").lower().encode("utf-16-le", "surrogatepass"), "<u2")
-    letter = _letters()[units]
-    units = np.where(letter, units, 0)
-    after = np.concatenate([[False], letter])
-    units = np.append(units, 0)[np.append(letter, False) | after].astype(np.uint64)
-    if not len(units):
-        return units
-    one = np.concatenate([[0], units[:-1]]).astype(np.uint64)
-    two = np.where(one > 0, np.concatenate([[0], one[:-1]]), 0).astype(np.uint64)
-    three = np.where(two > 0, np.concatenate([[0], two[:-1]]), 0).astype(np.uint64)
-    return (three << np.uint64(48)) | (two << np.uint64(32)) | (one << np.uint64(16)) | units
-
-
-def _slots(keys: np.ndarray) -> np.ndarray:
-    return (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)
+    letter = np.append(_letters()[units], False)
+    first = np.flatnonzero(letter & ~np.concatenate([[False], letter[:-1]]))
+    last = np.flatnonzero(letter[:-1] & ~letter[1:])
+    at = first[:, None] + np.arange(DEPTH)
+    inside, within = at <= last[:, None], at <= last[:, None] + 1
+    spelled = np.where(inside, np.append(units, 0)[np.minimum(at, len(units))], 0).astype(np.uint64)
+    keys, tails = np.zeros(at.shape, np.uint64), np.zeros(at.shape, np.uint64)
+    key, tail = np.ones(len(at), np.uint64), np.zeros(len(at), np.uint64)
+    for n in range(DEPTH):
+        key = (key + spelled[:, n]) * _MIX
+        key ^= key >> np.uint64(29)
+        tail = (tail << np.uint64(16)) | spelled[:, n]
+        keys[:, n], tails[:, n] = np.where(within[:, n], key, 0), np.where(within[:, n], tail, 0)
+    return keys, tails
 
 
 @dataclass
 class ToxicityModel:
-    """Log likelihood ratios by letter sequence and, for unseen sequences, by the letters before."""
+    """Log likelihood ratios by beginning and, for letters that never followed one, by what it was."""
 
     seen: dict[int, float]
     unseen: dict[int, float]
     weights: np.ndarray
 
-    def tables(self) -> tuple[np.ndarray, np.ndarray]:
-        """Both maps as arrays of fixed size, addressed by a hash of the key."""
-        arrays = []
-        for ratios, empty in ((self.seen, np.nan), (self.unseen, 0.0)):
-            array = np.full(1 << SLOT_BITS, empty, np.float32)
-            array[_slots(np.fromiter(ratios, np.uint64, len(ratios)))] = np.fromiter(ratios.values(), float, len(ratios))
-            arrays.append(array)
-        return arrays[0], arrays[1]
-
-
-def letter_ratios(counts: Iterable[tuple[int, int, int]]) -> tuple[dict[int, float], dict[int, float]]:
-    """Both Kneser-Ney models as log ratios, from (sequence, toxic count, ordinary count)."""
-    counts = list(counts)
-    shared, longer = [], {(k, ORDER) for k, _, _ in counts}
-    for size in range(ORDER - 1, 0, -1):
-        # How many different letters precede each shorter sequence, in either class.
-        level = Counter(k & ((1 << 16 * size) - 1) for k, _ in longer)
-        shared.append((size, level))
-        longer = {(k, size) for k in level}
-    levels = dict(shared)
+    def tables(self) -> list[Ratios]:
+        """Both maps as sorted arrays."""
+        return [Ratios(self.seen), Ratios(self.unseen)]
+
+
+class Ratios:
+    """A map from 64-bit keys to numbers that is looked up for whole arrays at once."""
+
+    def __init__(self, ratios: dict[int, float]):
+        keys = np.fromiter(ratios, np.uint64, len(ratios))
+        order = np.argsort(keys)
+        self.keys = np.append(keys[order], np.uint64(2**64 - 1))
+        self.values = np.append(np.fromiter(ratios.values(), np.float32, len(ratios))[order], np.float32(0))
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Values of ``keys``, 0 for those missing, and which are there."""
+        at = np.searchsorted(self.keys, keys)
+        there = self.keys[at] == keys
+        return np.where(there, self.values[at], 0), there
+
+
+def shared_backoff(tails: Iterable[int]) -> Callable[[int], float]:
+    """Kneser-Ney probability of the last letter of a sequence, from the last letters of all different beginnings."""
+    levels = {SHARED: Counter(tails)}
+    for size in range(SHARED - 1, 0, -1):
+        levels[size] = Counter(k & ((1 << 16 * size) - 1) for k in levels[size + 1])
     totals: dict[tuple[int, int], int] = defaultdict(int)
     kinds: dict[tuple[int, int], int] = defaultdict(int)
     for size, level in levels.items():
@@ -95,46 +103,57 @@ def letter_ratios(counts: Iterable[tuple[int, int, int]]) -> tuple[dict[int, flo
             kinds[size, k >> 16] += 1
 
     @cache
-    def backoff(k: int, size: int) -> float:
-        """Shared probability of the last letter of ``k`` after the ``size - 1`` before it."""
+    def probability(k: int, size: int = SHARED) -> float:
         if size == 0:
             return 1 / max(1, len(levels[1]))
         k &= (1 << 16 * size) - 1
         context = size, k >> 16
-        return (max(levels[size][k] - DISCOUNT, 0) + DISCOUNT * kinds[context] * backoff(k, size - 1)) / totals[context]
+        own = max(levels[size][k] - DISCOUNT, 0)
+        return (own + DISCOUNT * kinds[context] * probability(k, size - 1)) / totals[context]
+
+    return probability
+
 
+def beginning_ratios(counts: list[tuple[int, int, int, int, int]]) -> tuple[dict[int, float], dict[int, float]]:
+    """Both models as log ratios, from (beginning, the one a letter shorter, last letters, toxic count, ordinary count)."""
+    probability = shared_backoff(tail for _, _, tail, _, _ in counts)
     total = [defaultdict(int), defaultdict(int)]
     followers = [defaultdict(int), defaultdict(int)]
-    for k, *by_class in counts:
+    for _, before, _, *by_class in counts:
         for c, n in enumerate(by_class):
-            total[c][k >> 16] += n
-            followers[c][k >> 16] += n > 0
+            total[c][before] += n
+            followers[c][before] += n > 0
 
-    def left(c: int, context: int) -> float:
+    def left(c: int, before: int) -> float:
         """Share of probability that class ``c`` leaves to the shared counts."""
-        return DISCOUNT * followers[c][context] / total[c][context] if total[c][context] else 1.0
+        return DISCOUNT * followers[c][before] / total[c][before] if total[c][before] else 1.0
 
     seen = {}
-    for k, *by_class in counts:
-        context, below = k >> 16, backoff(k, ORDER - 1)
-        p = [max(n - DISCOUNT, 0) / max(1, total[c][context]) + left(c, context) * below for c, n in enumerate(by_class)]
-        seen[k] = math.log(p[0] / p[1])
-    return seen, {h: math.log(left(0, h) / left(1, h)) for h in {k >> 16 for k, _, _ in counts}}
+    for key, before, tail, *by_class in counts:
+        p = [
+            max(n - DISCOUNT, 0) / max(1, total[c][before]) + left(c, before) * probability(tail)
+            for c, n in enumerate(by_class)
+        ]
+        seen[key] = math.log(p[0] / p[1])
+    return seen, {h: math.log(left(0, h) / left(1, h)) for h in total[0]}
 
 
-def document_features(text: str | None, seen: np.ndarray, unseen: np.ndarray) -> np.ndarray:
-    """A constant, the mean log ratio per letter, and the ratios of the strongest words in falling order."""
+def document_features(text: str | None, seen: Ratios, unseen: Ratios) -> np.ndarray:
+    """A constant, the mean log ratio per word, and the ratios of the strongest words in falling order."""
     features = np.zeros(2 + STRONGEST)
     features[0] = 1
-    keys = letter_sequences(text)
+    keys, _ = word_beginnings(text)
     if len(keys):
-        ratios = seen[_slots(keys)]
-        new = np.isnan(ratios)
-        ratios[new] = unseen[_slots(keys[new] >> np.uint64(16))]
-        starts = np.flatnonzero((keys & np.uint64(0xFFFF0000)) == 0)
-        words = np.add.reduceat(ratios, starts)
+        words = np.zeros(len(keys))
+        open_words, before = np.arange(len(keys)), np.zeros(len(keys), np.uint64)
+        for n in range(DEPTH):
+            # Once a beginning is new to both models, longer ones tell nothing.
+            key = keys[open_words, n]
+            ratio, there = seen.find(key)
+            words[open_words] += np.where(there | (key == 0), ratio, unseen.find(before)[0])
+            open_words, before = open_words[there], key[there]
         top = np.sort(words if len(words) <= STRONGEST else np.partition(words, -STRONGEST)[-STRONGEST:])[::-1]
-        features[1] = ratios.mean()
+        features[1] = words.mean()
         features[2 : 2 + len(top)] = top
     return features
 
@@ -179,19 +198,30 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 4_000) -
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for toxic, texts in frame.groupby("toxic")["text"]:
-                keys, n = np.unique(np.concatenate([letter_sequences(t) for t in texts]), return_counts=True)
-                yield pd.DataFrame({"k": keys.view(np.int64), "toxic": n * int(toxic == 1), "ordinary": n * int(toxic == 0)})
+                keys, tails = map(np.concatenate, zip(*map(word_beginnings, texts)))
+                before = np.hstack([np.zeros((len(keys), 1), np.uint64), keys[:, :-1]])
+                used = keys > 0
+                key, at, n = np.unique(keys[used], return_index=True, return_counts=True)
+                yield pd.DataFrame(
+                    {
+                        "key": key.view(np.int64),
+                        "before": before[used][at].view(np.int64),
+                        "tail": tails[used][at].view(np.int64),
+                        "toxic": n * int(toxic == 1),
+                        "ordinary": n * int(toxic == 0),
+                    }
+                )
 
     counts = (
         sample.where(F.col("share") > 0)
         .select("text", "toxic")
-        .mapInPandas(count, "k bigint, toxic bigint, ordinary bigint")
-        .groupBy("k")
+        .mapInPandas(count, "key bigint, before bigint, tail bigint, toxic bigint, ordinary bigint")
+        .groupBy("key", "before", "tail")
         .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
         .toPandas()
     )
-    keys = counts["k"].to_numpy(np.int64).view(np.uint64).tolist()
-    seen, unseen = letter_ratios(zip(keys, counts["toxic"].tolist(), counts["ordinary"].tolist()))
+    keyed = [counts[c].to_numpy(np.int64).view(np.uint64).tolist() for c in ("key", "before", "tail")]
+    seen, unseen = beginning_ratios(list(zip(*keyed, counts["toxic"].tolist(), counts["ordinary"].tolist())))
     model = ToxicityModel(seen, unseen, np.zeros(2 + STRONGEST))
     curve = _features_of(
         sample.where(F.col("share") == 0), model, "toxic", "toxic int, value array<double>", lambda x: list(x)
