@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetwise.llm import packing, quality_rules, token_files, toxicity
+from streetwise.llm import packing, quality_rules, secret_scan, token_files, toxicity
 from streetwise.llm.tables import read_table
 from streetwise.llm.word_tokens import default_tokenizer
 from streetwise.session import new_run_dir
@@ -24,6 +24,21 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of secrets by kind for every document, with their places."""
+    found = secret_scan.find_secrets(read_table(spark, root, "documents").select("doc_id", "text"))
+
+    def of(*kinds: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+    return found.select(
+        "doc_id",
+        *(F.size(of(kind)).cast("bigint").alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        F.sha2(secret_scan.span_list(of("assign", "access", "hex")).cast("binary"), 256).alias("base_sha256"),
+        secret_scan.span_list(F.col("secrets")).alias("spans"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     return quality_rules.judge_documents(read_table(spark, root, "documents")).select(
