@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetwise.llm import packing, quality_rules, secret_scan, shingle_join, token_files, toxicity
+from streetwise.llm import packing, quality_rules, secret_scan, shingle_join, token_files, toxicity, weak_labels
 from streetwise.llm.tables import read_table
 from streetwise.llm.word_tokens import default_tokenizer
 from streetwise.session import new_run_dir
@@ -59,6 +59,13 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return packing.pack_documents(read_table(spark, root, "documents"), default_tokenizer())
 
 
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document by the scorer trained on weak labels; ``kept`` from a half up."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    scored = weak_labels.score_quality(docs, weak_labels.fit_quality(docs))
+    return scored.select("doc_id", F.col("quality").alias("score"), (F.col("quality") >= 0.5).alias("kept"))
+
+
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents linked by 85 percent or more of common four-word shingles."""
     return shingle_join.similar_groups(read_table(spark, root, "documents"), words_each=4, percent=85)
