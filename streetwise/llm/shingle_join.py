@@ -7,11 +7,12 @@ without comparing all pairs:
 2. Each node cuts the space of shingles into more slices than two similar sets can differ
    in, so similar sets agree on at least one whole slice.  Nodes that share no slice with
    another one are done.
-3. Nodes that share a slice are linked to the least such node where they are similar to it.
-   The groups of similar documents that arise are the columns of a token-group matrix:
-   every part of a group keeps the union of its members' shingles.
-4. A node that shares a slice with a foreign group is bounded against that union first.
-   Only when enough of its shingles occur there is the group opened and its members compared.
+3. Of the others, similar ones share one of their rarest shingles.  Nodes with a rare shingle in
+   common are linked to the least of them where they are similar to it.  The groups of similar
+   documents that arise are the columns of a token-group matrix: every part of a group keeps the
+   union of its members' shingles.
+4. A node that has a rare shingle in common with a foreign group is bounded against that union
+   first.  Only when enough of its shingles occur there is the group opened and its members compared.
 """
 
 from __future__ import annotations
@@ -76,11 +77,12 @@ def size_classes(n: int, percent: int) -> Iterator[tuple[int, int]]:
 
 
 def slice_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of the non-empty slices of a set; two sets with a similarity of ``percent`` or more share one.
+    """Keys of slices of a set, so that two sets with a similarity of ``percent`` or more share one.
 
-    With more non-empty slices than shingles can differ, one of them is equal in both sets.
-    Should chance leave fewer, the set is sliced anew in another way, until there are enough;
-    of two similar sets, the one that is content earlier finds the other there.
+    With more non-empty slices than shingles can differ, one of them is equal in both sets.  That
+    also holds for the largest ones alone, one more than can differ, which are the least likely
+    to agree by chance.  Should a set have too few slices that are not empty, it is sliced anew in
+    another way, until there are enough; the similar set that is content earlier finds it there.
     """
     keys = []
     for high, differ in size_classes(len(shingles), percent):
@@ -92,7 +94,9 @@ def slice_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
             order = np.argsort(part)
             starts = np.flatnonzero(np.diff(part[order], prepend=np.uint64(slices)))
             content = np.add.reduceat(_mix(drawn)[order], starts)
-            keys.append(_mix(content + (part[order][starts] << np.uint64(20)) + salt))
+            found = _mix(content + (part[order][starts] << np.uint64(20)) + salt)
+            sizes = np.diff(starts, append=len(part))
+            keys.append(found[np.lexsort((found, -sizes))[: differ + 1]])
             filled, way = len(starts), way + 1
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
@@ -133,6 +137,46 @@ def node_sets(docs: DataFrame, words_each: int) -> DataFrame:
     return docs.select("node", "text").mapInPandas(run, "node bigint, shingles binary")
 
 
+def rare_shingles(sets: DataFrame, percent: int, most_frequent: int = 1 << 18) -> DataFrame:
+    """So many of each set's rarest shingles that similar sets share one: node, shingle, ``at``, its rank, and the set's ``length``.
+
+    Any order that is the same for all sets gives that guarantee.  This one puts the
+    ``most_frequent`` shingles last, so passages that many documents quote do not bring them together.
+    """
+
+    def frequent(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            values, n = np.unique(np.frombuffer(b"".join(frame["shingles"]), np.int64), return_counts=True)
+            yield pd.DataFrame({"shingle": values[n > 1], "n": n[n > 1]})
+
+    counted = sets.select("shingles").mapInPandas(frequent, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
+    top = counted.orderBy(F.desc("n"), "shingle").limit(most_frequent).toPandas().sort_values("shingle")
+    known, counts = np.append(top["shingle"].to_numpy(np.int64), np.iinfo(np.int64).max), np.append(top["n"].to_numpy(np.int64), 0)
+
+    def rarest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            chosen, ranks, lengths = [], [], []
+            for shingles in frame["shingles"]:
+                own = np.frombuffer(shingles, np.int64)
+                at = np.searchsorted(known, own)
+                order = np.lexsort((own, np.where(known[at] == own, counts[at], 0)))
+                chosen.append(own[order[: len(own) - -(-percent * len(own) // 100) + 1]])
+                ranks.append(np.arange(len(chosen[-1])))
+                lengths.append(len(own))
+            if chosen:
+                times = [len(c) for c in chosen]
+                yield pd.DataFrame(
+                    {
+                        "node": np.repeat(frame["node"].to_numpy(), times),
+                        "shingle": np.concatenate(chosen),
+                        "at": np.concatenate(ranks),
+                        "length": np.repeat(lengths, times),
+                    }
+                )
+
+    return sets.mapInPandas(rarest, "node bigint, shingle bigint, at int, length int")
+
+
 def open_groups(probes: DataFrame, members: DataFrame, sets: DataFrame, percent: int, part_size: int = 256) -> DataFrame:
     """Links ``a``, ``b`` from each probing node to a similar member of the group it asks about.
 
@@ -210,27 +254,34 @@ def similar_groups(docs: DataFrame, words_each: int = 5, percent: int = 80) -> D
     sliced = staged(sliced_documents(docs.select("doc_id", "text"), words_each, percent), "shingle-slices")
     keyed = sliced.select("node", F.explode("slices").alias("slice")).repartition("slice")
     shared = keyed.groupBy("slice").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
-    buckets = staged(keyed.join(shared.select("slice", "least"), "slice").distinct(), "shared-slices")
-
+    met = keyed.join(shared, "slice", "left_semi").select("node").distinct()
+    first = sliced.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(met, "node")
+    texts = docs.select("doc_id", "text").join(first, "doc_id").dropDuplicates(["node"])
+    sets = staged(node_sets(texts, words_each), "shingle-sets")
+
+    rare = staged(rare_shingles(sets, percent), "rare-shingles")
+    common = rare.groupBy("shingle").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
+    buckets = staged(rare.join(common.select("shingle", "least"), "shingle"), "shared-shingles")
     wanted = buckets.select("node").distinct()
-    first = sliced.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(wanted, "node")
-    sets = staged(node_sets(docs.select("doc_id", "text").join(first, "doc_id").dropDuplicates(["node"]), words_each), "shingle-sets")
 
     leaders = buckets.select("node", F.col("least").alias("group")).where("node != group").distinct()
     links = staged(open_groups(leaders, leaders.select(F.col("group").alias("node"), "group").distinct(), sets, percent), "links")
     grouped = staged(_roots(wanted, links), "groups")
 
-    # What is left: slices that nodes of different groups share. The smaller group asks the larger one.
+    # What is left: rare shingles of nodes in different groups. The smaller group asks the larger one,
+    # if the shingles from this one on could still be enough; rarer ones in common have rows of their own.
     sizes = grouped.groupBy("group").agg(F.count("*").alias("size"))
-    placed = buckets.select("node", "slice").join(grouped, "node").join(sizes, "group")
+    placed = buckets.select("node", "shingle", "at", "length").join(grouped, "node").join(sizes, "group")
     rank = F.struct("size", "group")
-    mixed = placed.groupBy("slice").agg(F.min(rank).alias("low"), F.max(rank).alias("high")).where("low != high").select("slice")
-    open_slices = placed.join(mixed, "slice")
-    present = open_slices.select("slice", F.col("group").alias("other"), F.col("size").alias("other_size")).distinct()
+    mixed = placed.groupBy("shingle").agg(F.min(rank).alias("low"), F.max(rank).alias("high")).where("low != high").select("shingle")
+    undecided = staged(placed.join(mixed, "shingle"), "undecided")
+    other = undecided.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("size", "group", "at", "length"))).distinct()
+    most = F.least(F.col("length") - F.col("at"), F.col("other_length") - F.col("other_at"))
     probes = (
-        open_slices.join(present, "slice")
-        .where((F.col("size") < F.col("other_size")) | ((F.col("size") == F.col("other_size")) & (F.col("group") < F.col("other"))))
-        .select("node", F.col("other").alias("group"))
+        undecided.join(other, "shingle")
+        .where(F.struct("size", "group") < F.struct("other_size", "other_group"))
+        .where((100 + percent) * most >= percent * (F.col("length") + F.col("other_length")))
+        .select("node", F.col("other_group").alias("group"))
         .distinct()
     )
     more = staged(open_groups(probes, grouped, sets, percent), "links")
