@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetwise.llm import packing, quality_rules, secret_scan, shingle_join, token_files, toxicity, weak_labels
+from streetwise.llm import neighbours, packing, quality_rules, secret_scan, shingle_join, token_files, toxicity, weak_labels
 from streetwise.llm.tables import read_table
 from streetwise.llm.word_tokens import default_tokenizer
 from streetwise.session import new_run_dir
@@ -39,6 +39,12 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    rows = read_table(spark, root, "embeddings")
+    return neighbours.nearest_neighbours(rows, rows.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     return quality_rules.judge_documents(read_table(spark, root, "documents")).select(
