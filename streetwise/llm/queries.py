@@ -19,8 +19,11 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
     held_out = toxicity.is_held_out(F.col("doc_id"))
     model = toxicity.fit_toxicity(docs, labels.where(~held_out))
-    return toxicity.score_toxicity(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return toxicity.with_toxicity(docs.select("doc_id", "text"), model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
     )
 
 

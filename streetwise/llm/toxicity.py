@@ -169,18 +169,6 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.1, steps: int
     return w
 
 
-def _features_of(docs: DataFrame, model: ToxicityModel, keep: str, schema: str, finish) -> DataFrame:
-    """``keep`` columns of ``docs`` with what ``finish`` makes of each batch's features."""
-
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tables = model.tables()
-        for frame in frames:
-            x = np.array([document_features(t, *tables) for t in frame["text"]]).reshape(-1, 2 + STRONGEST)
-            yield frame[[keep]].assign(value=finish(x))
-
-    return docs.select(keep, "text").mapInPandas(run, schema)
-
-
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 4_000) -> ToxicityModel:
     """Fit on labelled documents: ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1).
 
@@ -223,26 +211,30 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 4_000) -
     keyed = [counts[c].to_numpy(np.int64).view(np.uint64).tolist() for c in ("key", "before", "tail")]
     seen, unseen = beginning_ratios(list(zip(*keyed, counts["toxic"].tolist(), counts["ordinary"].tolist())))
     model = ToxicityModel(seen, unseen, np.zeros(2 + STRONGEST))
-    curve = _features_of(
-        sample.where(F.col("share") == 0), model, "toxic", "toxic int, value array<double>", lambda x: list(x)
-    ).toPandas()
+
+    def examples(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tables = model.tables()
+        for frame in frames:
+            yield pd.DataFrame({"toxic": frame["toxic"], "x": [document_features(t, *tables) for t in frame["text"]]})
+
+    held_back = sample.where(F.col("share") == 0).select("toxic", "text")
+    curve = held_back.mapInPandas(examples, "toxic int, x array<double>").toPandas()
     if len(curve):
-        model.weights = fit_logistic(np.array(curve["value"].tolist()), curve["toxic"].to_numpy(float))
+        model.weights = fit_logistic(np.array(curve["x"].tolist()), curve["toxic"].to_numpy(float))
     return model
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id`` and ``score``, the probability that the document is toxic.
+def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``docs`` with ``toxicity``, the probability that the text is toxic; a null or empty text gets the constant's."""
 
-    A null or empty text is scored from the constant alone.  Repeated rows are scored each.
-    """
-    return _features_of(
-        docs,
-        model,
-        "doc_id",
-        "doc_id bigint, value double",
-        lambda x: 1 / (1 + np.exp(-np.clip(x @ model.weights, -30, 30))),
-    ).withColumnRenamed("value", "score")
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        tables = model.tables()
+        for texts in batches:
+            x = np.array([document_features(t, *tables) for t in texts]).reshape(-1, 2 + STRONGEST)
+            yield pd.Series(1 / (1 + np.exp(-np.clip(x @ model.weights, -30, 30))))
+
+    return docs.withColumn("toxicity", score("text"))
 
 
 def is_held_out(doc_id: Column) -> Column:
