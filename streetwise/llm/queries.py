@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetwise.llm import neighbours, packing, quality_rules, secret_scan, shingle_join, token_files, toxicity, weak_labels
+from streetwise.llm import byte_bpe, neighbours, packing, quality_rules, secret_scan, shingle_join, token_files, toxicity, weak_labels
 from streetwise.llm.tables import read_table
 from streetwise.llm.word_tokens import default_tokenizer
 from streetwise.session import new_run_dir
@@ -68,6 +68,18 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return packing.pack_documents(read_table(spark, root, "documents"), default_tokenizer())
 
 
+def byte_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document with byte-level BPE, decode it again and summarise both."""
+    ranks = byte_bpe.default_ranks()
+    encoded = byte_bpe.encode_corpus(read_table(spark, root, "documents"), ranks)
+    return byte_bpe.decode_corpus(encoded, ranks).select(
+        "doc_id",
+        (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text_bytes", 256).alias("decoded_sha256"),
+    )
+
+
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document by the scorer trained on weak labels; ``kept`` from a half up."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
