@@ -8,7 +8,7 @@ without comparing all pairs:
    in, so similar sets agree on at least one whole slice.  Nodes that share no slice with
    another one are done.
 3. Of the others, similar ones share one of their rarest shingles.  Nodes with a rare shingle in
-   common are linked to the least of them where they are similar to it.  The groups of similar
+   common are linked to the most central of them where they are similar to it.  The groups of similar
    documents that arise are the columns of a token-group matrix: every part of a group keeps the
    union of its members' shingles.
 4. A node that has a rare shingle in common with a foreign group is bounded against that union
@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetwise.llm.tables import staged
@@ -177,6 +177,12 @@ def rare_shingles(sets: DataFrame, percent: int, most_frequent: int = 1 << 18) -
     return sets.mapInPandas(rarest, "node bigint, shingle bigint, at int, length int")
 
 
+def may_be_similar(at: str, length: str, other_at: str, other_length: str, percent: int) -> Column:
+    """Whether two sets can reach ``percent`` if the shingle they share at these ranks is their rarest common one."""
+    most = F.least(F.col(length) - F.col(at), F.col(other_length) - F.col(other_at))
+    return (100 + percent) * most >= percent * (F.col(length) + F.col(other_length))
+
+
 def open_groups(probes: DataFrame, members: DataFrame, sets: DataFrame, percent: int, part_size: int = 256) -> DataFrame:
     """Links ``a``, ``b`` from each probing node to a similar member of the group it asks about.
 
@@ -260,11 +266,14 @@ def similar_groups(docs: DataFrame, words_each: int = 5, percent: int = 80) -> D
     sets = staged(node_sets(texts, words_each), "shingle-sets")
 
     rare = staged(rare_shingles(sets, percent), "rare-shingles")
-    common = rare.groupBy("shingle").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
-    buckets = staged(rare.join(common.select("shingle", "least"), "shingle"), "shared-shingles")
+    # The set with the fewest rarer shingles of its own is the likeliest origin of the others.
+    central = F.min(F.struct("at", "node", "length")).alias("central")
+    common = rare.groupBy("shingle").agg(central, F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
+    buckets = staged(rare.join(common.select("shingle", "central"), "shingle"), "shared-shingles")
     wanted = buckets.select("node").distinct()
 
-    leaders = buckets.select("node", F.col("least").alias("group")).where("node != group").distinct()
+    near_central = may_be_similar("at", "length", "central.at", "central.length", percent)
+    leaders = buckets.where(near_central).select("node", F.col("central.node").alias("group")).where("node != group").distinct()
     links = staged(open_groups(leaders, leaders.select(F.col("group").alias("node"), "group").distinct(), sets, percent), "links")
     grouped = staged(_roots(wanted, links), "groups")
 
@@ -276,11 +285,10 @@ def similar_groups(docs: DataFrame, words_each: int = 5, percent: int = 80) -> D
     mixed = placed.groupBy("shingle").agg(F.min(rank).alias("low"), F.max(rank).alias("high")).where("low != high").select("shingle")
     undecided = staged(placed.join(mixed, "shingle"), "undecided")
     other = undecided.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("size", "group", "at", "length"))).distinct()
-    most = F.least(F.col("length") - F.col("at"), F.col("other_length") - F.col("other_at"))
     probes = (
         undecided.join(other, "shingle")
         .where(F.struct("size", "group") < F.struct("other_size", "other_group"))
-        .where((100 + percent) * most >= percent * (F.col("length") + F.col("other_length")))
+        .where(may_be_similar("at", "length", "other_at", "other_length", percent))
         .select("node", F.col("other_group").alias("group"))
         .distinct()
     )
