@@ -3,41 +3,37 @@
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
-import numpy as np
 
-
-class WordEncoder:
+class WordEncoder(dict):
     """Encodes texts to token ids, remembering the ids of words already seen.
 
     The vocabulary drops white space and never merges across it, so the ids of a
     text are the ids of its space-separated words in order.  Natural text repeats
     its words, which makes a lookup per word far cheaper than encoding it again.
-    At most ``memory`` words are remembered between texts.
+    About ``memory`` words are remembered.
     """
 
-    def __init__(self, path: str, memory: int = 400_000):
+    def __init__(self, path: str, memory: int = 1_000_000):
+        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.memory = memory
-        self.known: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= self.memory:
+            self.clear()
+        ids = self[word] = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        return ids
 
     def encode(self, text: str | None) -> bytes:
-        """Ids of ``text`` as little-endian unsigned 32-bit integers; none for null."""
-        words = (text or "").replace("\n", " ").split(" ")
-        known = self.known
-        missing = list(set(words).difference(known))
-        if missing:
-            if len(known) + len(missing) > self.memory:
-                known.clear()
-                missing = list(set(words))
-            encoded = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-            known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(missing, encoded))
-        return b"".join(map(known.__getitem__, words))
+        """Ids of ``text`` as unsigned 32-bit integers; none for null."""
+        return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=2)
