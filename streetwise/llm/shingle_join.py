@@ -24,6 +24,7 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from streetwise.llm.tables import staged
@@ -258,9 +259,14 @@ def similar_groups(docs: DataFrame, words_each: int = 5, percent: int = 80) -> D
     by ASCII white space, and A to Z count as lower case.  A document without words is linked with nothing.
     """
     sliced = staged(sliced_documents(docs.select("doc_id", "text"), words_each, percent), "shingle-slices")
-    keyed = sliced.select("node", F.explode("slices").alias("slice")).repartition("slice")
-    shared = keyed.groupBy("slice").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
-    met = keyed.join(shared, "slice", "left_semi").select("node").distinct()
+    keyed = sliced.select("node", F.explode("slices").alias("slice"))
+    together = W.partitionBy("slice")  # one shuffle, where a join with the shared slices would take two
+    met = (
+        keyed.select("node", F.min("node").over(together).alias("least"), F.max("node").over(together).alias("most"))
+        .where("least < most")
+        .select("node")
+        .distinct()
+    )
     first = sliced.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(met, "node")
     texts = docs.select("doc_id", "text").join(first, "doc_id").dropDuplicates(["node"])
     sets = staged(node_sets(texts, words_each), "shingle-sets")
