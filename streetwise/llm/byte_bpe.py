@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import base64
 import os
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +45,17 @@ def _encoding(path: str):
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=read_ranks(path), special_tokens={})
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """Compressed 32-bit numbers; their lowest bytes come first, then the higher ones, which are mostly alike."""
+    return zstandard.compress(np.ascontiguousarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """The numbers that ``pack`` was given."""
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, len(planes) // 4).T).view("<u4").ravel()
+
+
 def lay_out(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The stretches of ``flat`` that begin at ``starts``, one after the other."""
     ends = np.cumsum(lengths)
@@ -80,7 +91,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], most_tokens: int) -> Iterator[tup
         yield number, ids, counts, codes, words
 
 
-def encode_corpus(docs: DataFrame, ranks: str, block_tokens: int = 4_000_000) -> DataFrame:
+def encode_corpus(docs: DataFrame, ranks: str, block_tokens: int = 3_000_000) -> DataFrame:
     """``doc_id`` and ``ids``, the little-endian unsigned 32-bit token ids of each text, without special tokens.
 
     ``docs`` needs doc_id and text; other columns are ignored, and a null text is empty.  It is read twice and has
@@ -110,27 +121,25 @@ def encode_corpus(docs: DataFrame, ranks: str, block_tokens: int = 4_000_000) ->
                 ids.append(last_ids)
             made = pd.DataFrame({"block": frame["block"], "code": frame["code"], "ids": ids})
             rows = [
-                (block, part["code"].to_numpy(np.int32).tobytes(), part["ids"].str.len().to_numpy(np.int32).tobytes(), b"".join(part["ids"]))
+                (block, pack(part["code"]), pack(part["ids"].str.len() // 4), pack(np.frombuffer(b"".join(part["ids"]), "<u4")))
                 for block, part in made.groupby("block")
             ]
             yield pd.DataFrame(rows, columns=["block", "codes", "sizes", "ids"])
 
     def keep_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, ids, counts, codes, words in _blocks(batches, block_tokens):
-            packed = zlib.compress(np.concatenate(codes).astype("<u4").tobytes(), 1)
+            packed = pack(np.concatenate(codes))
             columns = [pa.array([number]), pa.array([len(words)]), pa.array([ids], pa.list_(pa.int64())), pa.array([counts], pa.list_(pa.int32())), pa.array([packed])]
             yield pa.record_batch(columns, names=["block", "n_words", "doc_ids", "counts", "codes"])
 
     def put_together(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
         block = texts.iloc[0]
-        code = np.frombuffer(b"".join(words["codes"]), np.int32)
+        code, length, flat = (np.concatenate([np.zeros(0, "<u4"), *map(unpack, words[c])]) for c in ("codes", "sizes", "ids"))
         if len(texts) != 1 or len(code) != block["n_words"]:
             raise RuntimeError("the documents came in other partitions when they were read again")
-        flat = np.frombuffer(b"".join(words["ids"]), "<u4")
-        length = np.frombuffer(b"".join(words["sizes"]), np.int32) // 4
         starts, lengths = np.zeros(len(code), np.int64), np.zeros(len(code), np.int64)
-        starts[code], lengths[code] = np.cumsum(length) - length, length
-        tokens, at, made = np.frombuffer(zlib.decompress(block["codes"]), "<u4"), 0, []
+        starts[code], lengths[code] = np.cumsum(length, dtype=np.int64) - length, length
+        tokens, at, made = unpack(block["codes"]), 0, []
         for n in block["counts"]:
             own = tokens[at : at + n]
             made.append(lay_out(flat, starts[own], lengths[own]).tobytes())
