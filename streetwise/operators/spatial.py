@@ -100,10 +100,14 @@ def build_district_boundaries(
         wanted_ways.select(F.explode("nodes").alias("id")).distinct(), "id", "left_semi"
     )
     segs = way_segments(wanted_ways, wanted_nodes)
-    way_state = wanted_ways.select(F.col("id").alias("way_id")).join(
-        segs.groupBy("way_id").agg(F.max("missing").alias("missing")), "way_id", "left"
+    # Counted over node lists, as a way with a single node has no segment that could miss it.
+    absent = (
+        wanted_ways.select(F.col("id").alias("way_id"), F.explode("nodes").alias("id"))
+        .join(wanted_nodes.select("id"), "id", "left_anti")
+        .groupBy("way_id")
+        .agg(F.count("*").alias("missing"))
     )
-    # Ways whose node list is a single node give no segment but still exist.
+    way_state = wanted_ways.select(F.col("id").alias("way_id")).join(absent, "way_id", "left")
     member_state = members.join(way_state.withColumn("exists", F.lit(True)), "way_id", "left")
     rel_state = member_state.groupBy("relation_id").agg(
         F.count(F.when(F.col("exists").isNull(), 1)).alias("missing_ways"),

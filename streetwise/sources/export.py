@@ -56,11 +56,21 @@ def read_gazetteer(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(GAZETTEER_JSON).json(path)
 
 
+# Outer spaces are part of a value: names that differ in them are different streets.
+CSV_OPTIONS = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def write_csv(df: DataFrame, out_dir: str, order: list[str] | None = None) -> str:
     """Write a headed UTF-8 CSV table (quoted where needed, nulls empty) and publish it."""
     data = df.orderBy(*order) if order else df
     return _publish(
-        lambda p: data.write.option("header", "true").option("encoding", "UTF-8").option("escape", '"').csv(p),
+        lambda p: data.write.options(**CSV_OPTIONS).csv(p),
         df.sparkSession,
         out_dir,
     )

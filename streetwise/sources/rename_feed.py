@@ -26,9 +26,9 @@ def parse_documents(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     Areas: doc_id, district, objects (raw JSON text).  Failures: doc_id, city,
     fetched_at, reason.
     """
-    docs = feed.dropDuplicates(["doc_id"]).withColumn(
-        "parsed", F.from_json("body", "map<string,string>", {"mode": "PERMISSIVE"})
-    )
+    # As the only element of an array, a body with anything after its object does not parse.
+    alone = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<map<string,string>>")
+    docs = feed.dropDuplicates(["doc_id"]).withColumn("parsed", F.when(F.size(alone) == 1, alone[0]))
     failed = docs.where(F.col("parsed").isNull()).select(
         "doc_id", "city", "fetched_at", F.lit("not a JSON object").alias("reason")
     )
@@ -43,14 +43,16 @@ def parse_documents(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def area_entries(areas: DataFrame) -> DataFrame:
-    """One row per entry of each area, whether ``objects`` is an array or an object."""
+    """One row per entry of each area, whether ``objects`` is an array or an object.
+
+    Entries are parsed one by one, so one that is not an object is left out alone.
+    """
     text = F.ltrim(F.col("objects"))
-    as_array = F.from_json("objects", f"array<{_ENTRY}>")
-    as_object = F.map_values(F.from_json("objects", f"map<string,{_ENTRY}>"))
+    as_array = F.from_json("objects", "array<string>")
+    as_object = F.map_values(F.from_json("objects", "map<string,string>"))
     entries = F.when(text.startswith("["), as_array).when(text.startswith("{"), as_object)
-    return areas.select("doc_id", "district", F.explode(entries).alias("e")).select(
-        "doc_id", "district", "e.*"
-    )
+    each = areas.select("doc_id", "district", F.explode(entries).alias("entry")).where(F.ltrim("entry").startswith("{"))
+    return each.select("doc_id", "district", F.from_json("entry", _ENTRY).alias("e")).select("doc_id", "district", "e.*")
 
 
 def compose_street_names(entries: DataFrame, street_types: DataFrame) -> DataFrame:

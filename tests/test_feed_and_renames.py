@@ -80,3 +80,17 @@ def test_rename_chains(spark):
     assert got[("D", "P")] == ("Q", 1, True)
     assert got[("E", "B")] == ("Z", 1, False)
     assert got[(None, "A")] == ("B", 1, False)
+
+
+def test_an_odd_entry_does_not_drop_its_area_and_stray_text_is_reported(spark):
+    # Deliberately damaged register documents, made up for this test.
+    good = {"type": "street", "oldName": "Дуб", "newName": "Клен"}
+    bodies = [
+        json.dumps({"1": {"newAreaName": "Аа", "objects": [good, "note", 5, None]}, "2": {"objects": {"0": good, "1": "x"}}}),
+        json.dumps({"1": {"newAreaName": "Аа", "objects": [good]}}) + " stray",
+        json.dumps({"1": {"objects": [good]}}) + "," + json.dumps({"2": {"objects": [good]}}),
+    ]
+    areas, failed = rename_feed.parse_documents(feed(spark, bodies))
+    entries = rename_feed.area_entries(areas).collect()
+    assert sorted((r.doc_id, r.district or "", r.oldName) for r in entries) == [(0, "", "Дуб"), (0, "Аа", "Дуб")]
+    assert sorted(r.doc_id for r in failed.collect()) == [1, 2]

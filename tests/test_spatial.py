@@ -85,13 +85,14 @@ def test_boundaries_reject_open_rings(spark):
         [(i, float(x), float(y), None, 1, None) for i, (x, y) in enumerate([(0, 0), (1, 0), (1, 1), (0, 1)], start=1)],
         schemas.OSM_NODES,
     )
-    ways = spark.createDataFrame([(10, [1, 2, 3, 4, 1], None, 1, None), (11, [1, 2, 3], None, 1, None), (10, [1, 2], None, 0, None)], schemas.OSM_WAYS)
+    ways = spark.createDataFrame([(10, [1, 2, 3, 4, 1], None, 1, None), (11, [1, 2, 3], None, 1, None), (10, [1, 2], None, 0, None), (12, [77], None, 1, None)], schemas.OSM_WAYS)
     tags = {"boundary": "administrative", "admin_level": "7"}
     rels = spark.createDataFrame(
         [
             (1, [("way", 10, "outer")], {**tags, "name": "A"}, 1, None),
             (2, [("way", 11, "outer")], {**tags, "name": "B"}, 1, None),
             (3, [("way", 99, "outer")], {**tags, "name": "C"}, 1, None),
+            (4, [("way", 10, "outer"), ("way", 12, "outer")], {**tags, "name": "D"}, 1, None),
         ],
         schemas.OSM_RELATIONS,
     )
@@ -99,4 +100,4 @@ def test_boundaries_reject_open_rings(spark):
     v = valid.collect()
     assert [r.name for r in v] == ["A"] and len(v[0].edges) == 4
     assert (v[0].min_lon, v[0].max_lat) == (0.0, 1.0)
-    assert sorted((r.name, r.reason) for r in rejected.collect()) == [("B", "open_ring"), ("C", "missing_way")]
+    assert sorted((r.name, r.reason) for r in rejected.collect()) == [("B", "open_ring"), ("C", "missing_way"), ("D", "missing_node")]

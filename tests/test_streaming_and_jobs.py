@@ -1,12 +1,14 @@
 import time
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from streetwise import schemas
 from streetwise.plans import jobs
 from streetwise.plans.incremental import upsert_daily
 from streetwise.session import committed_table
+from streetwise.sources import export
 from streetwise.sources.addresses import valid_addresses
 from streetwise.sources.tables import Sources, read_input
 from streetwise.streaming import jobs as streams
@@ -83,3 +85,27 @@ def test_two_stage_job_resumes_and_matches_one_run(spark, data_dir, out_dir):
     norm = lambda df: sorted((r.key, tuple(r.alt), tuple(map(tuple, r.houses))) for r in df.collect())
     assert norm(two) == norm(one)
     assert Sources(spark, root).address_points.count() > 0
+
+
+@pytest.mark.parametrize("stopped_before", ["late", "max_event", "counted"])
+def test_daily_counts_survive_a_stop_before_each_commit(spark, data_dir, out_dir, monkeypatch, stopped_before):
+    land(read_input(spark, f"{data_dir}/sf0.001", "address_points"), "loaded_at", f"{out_dir}/landing")
+    whole = {r.day: r.points for r in streams.daily_point_counts_stream(spark, f"{out_dir}/landing", f"{out_dir}/whole").collect()}
+    stage = streams.stage
+
+    def stopping(session, path, build, schema=None):
+        if path.endswith(f"{stopped_before}/batch-{1:09d}"):
+            raise RuntimeError("stopped")
+        return stage(session, path, build, schema)
+
+    monkeypatch.setattr(streams, "stage", stopping)
+    with pytest.raises(Exception, match="stopped"):
+        streams.daily_point_counts_stream(spark, f"{out_dir}/landing", f"{out_dir}/out")
+    monkeypatch.setattr(streams, "stage", stage)
+    assert {r.day: r.points for r in streams.daily_point_counts_stream(spark, f"{out_dir}/landing", f"{out_dir}/out").collect()} == whole
+
+
+def test_csv_keeps_outer_spaces(spark, out_dir):
+    rows = [("X вулиця ",), (" район",), ('a "b", c',)]
+    export.write_csv(spark.createDataFrame(rows, "street string"), f"{out_dir}/csv")
+    assert sorted(tuple(r) for r in export.read_csv(spark, f"{out_dir}/csv", "street string").collect()) == sorted(rows)
