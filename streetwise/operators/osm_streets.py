@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streetwise.session import cut_lineage
+from streetwise.operators.components import connected_components
 from streetwise.sources import osm
 
 
@@ -105,38 +105,20 @@ def osm_missing_streets(renamed: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
-def street_segment_components(ways: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """Connected groups of equally named highway ways that share a node.
-
-    Label propagation over a bipartite graph of ways and (name, node) points:
-    each round every point takes the least label of its ways and every way the
-    least label of its points.  Rounds are distributed joins and aggregations;
-    the loop ends when no label changes, and lineage is cut every round.
-    """
+def street_segment_components(ways: DataFrame) -> DataFrame:
+    """Connected groups of equally named highway ways that share a node, each named by its least way id."""
     way = osm.current_ways(ways.select("id", "nodes", "tags", "version")).where(
         F.map_contains_key("tags", "highway") & (F.length(_tag("name")) > 0)
     )
     named = way.select(F.col("id").alias("way_id"), _tag("name").alias("name"), "nodes")
-    links = named.select("way_id", "name", F.explode(F.array_distinct("nodes")).alias("node")).where(
-        F.col("node").isNotNull()
+    touching = named.select("way_id", "name", F.explode("nodes").alias("node")).where(F.col("node").isNotNull())
+    least = touching.groupBy("name", "node").agg(F.min("way_id").alias("least"))
+    links = touching.join(least, ["name", "node"]).select(F.col("way_id").alias("a"), F.col("least").alias("b"))
+    labels = (
+        named.select("way_id")
+        .join(connected_components(links).withColumnRenamed("node", "way_id"), "way_id", "left")
+        .select("way_id", F.coalesce("root", "way_id").alias("label"))
     )
-    labels = named.select("way_id", F.col("way_id").alias("label"))
-    rounds = 0
-    while True:
-        point_label = links.join(labels, "way_id").groupBy("name", "node").agg(F.min("label").alias("pl"))
-        new = (
-            links.join(point_label, ["name", "node"])
-            .groupBy("way_id")
-            .agg(F.min("pl").alias("nl"))
-            .join(labels, "way_id", "right")
-            .select("way_id", F.least(F.coalesce("nl", "label"), F.col("label")).alias("label"), F.col("label").alias("old"))
-        )
-        new = cut_lineage(new)
-        rounds += 1
-        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new.select("way_id", "label")
-        if changed == 0 or (max_rounds is not None and rounds >= max_rounds):
-            break
     sizes = labels.groupBy("label").agg(F.count("*").alias("ways"))
     return (
         named.select("way_id", "name")
