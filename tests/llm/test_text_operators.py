@@ -116,7 +116,7 @@ def test_toxicity_of_held_out_documents(spark, data_dir, odd_docs):
     model = toxicity.fit_toxicity(docs, labels.where(~held_out))
     judged = toxicity.with_toxicity(docs.join(labels.where(held_out), "doc_id"), model)
     caught, toxic, wrong, clean = judged.agg(
-        F.count_if("toxic = 1 and toxicity >= 0.3"), F.count_if("toxic = 1"), F.count_if("toxic = 0 and toxicity >= 0.3"), F.count_if("toxic = 0")
+        *(F.count_if(F.expr(c)) for c in ("toxic = 1 and toxicity >= 0.3", "toxic = 1", "toxic = 0 and toxicity >= 0.3", "toxic = 0"))
     ).first()
     assert caught >= 0.8 * toxic and wrong <= 0.03 * clean
     assert toxicity.with_toxicity(odd_docs, model).where("toxicity between 0 and 1").count() == odd_docs.count()
