@@ -28,6 +28,7 @@ DEPTH = 6  # letters of a word's beginning, its end counting as one
 SHARED = 4  # letters of the longest sequence with shared counts
 DISCOUNT = 0.75
 STRONGEST = 3
+NO_EVIDENCE = -30.0  # log odds of every text while labelled rows do not show both classes
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -174,7 +175,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 4_000) -
 
     At most ``sample_rows`` rows of each class are used, chosen by a hash of their id.  Two thirds
     fit the spelling models, the rest the logistic curve.  Rows with a null label are left out;
-    without rows of both classes every document gets the same score.
+    without rows of both classes nothing speaks against any document, and all score almost 0.
     """
     chosen = [
         labels.where(F.col("toxic") == c).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
@@ -210,7 +211,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 4_000) -
     )
     keyed = [counts[c].to_numpy(np.int64).view(np.uint64).tolist() for c in ("key", "before", "tail")]
     seen, unseen = beginning_ratios(list(zip(*keyed, counts["toxic"].tolist(), counts["ordinary"].tolist())))
-    model = ToxicityModel(seen, unseen, np.zeros(2 + STRONGEST))
+    model = ToxicityModel(seen, unseen, np.array([NO_EVIDENCE] + [0.0] * (1 + STRONGEST)))
 
     def examples(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tables = model.tables()
@@ -219,7 +220,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 4_000) -
 
     held_back = sample.where(F.col("share") == 0).select("toxic", "text")
     curve = held_back.mapInPandas(examples, "toxic int, x array<double>").toPandas()
-    if len(curve):
+    if curve["toxic"].nunique() == 2:
         model.weights = fit_logistic(np.array(curve["x"].tolist()), curve["toxic"].to_numpy(float))
     return model
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from streetwise.llm import byte_bpe, quality_rules, secret_scan, token_files, toxicity, weak_labels
 from streetwise.llm.word_tokens import default_tokenizer
 from streetwise.session import new_run_dir
@@ -124,6 +125,14 @@ def test_toxicity_of_held_out_documents(spark, data_dir, odd_docs):
     assert toxicity.with_toxicity(odd_docs, nothing).select("toxicity").distinct().count() == 1
 
 
+def test_without_both_classes_no_document_is_dropped(spark, out_dir):
+    docs = spark.createDataFrame([(i, f"plain text number {i}") for i in range(12)], "doc_id bigint, text string")
+    for name, toxic in {"none": [], "null": [None] * 12, "toxic": [1] * 12}.items():
+        labels = spark.createDataFrame(list(enumerate(toxic)), "doc_id bigint, toxic int")
+        labels.write.parquet(f"{out_dir}/{name}/labels.parquet")
+        assert corpus_pipeline.drop_toxic(spark, docs, f"{out_dir}/{name}").count() == 12, name
+
+
 def test_weak_labels_find_the_known_quality(spark, data_dir, odd_docs):
     root = f"{data_dir}/sf0.01"
     docs, labels = spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/labels.parquet")
