@@ -1,88 +1,95 @@
-"""Toxicity scores from two class-conditional Kneser-Ney models of how words begin.
+"""Toxicity scores from expressions that tell toxic from ordinary documents, and from how words are spelled.
 
-One model is fitted on toxic documents, one on ordinary documents.  Each predicts the
-next letter of a word from all letters before it, up to the sixth, so the inflected forms
-of an insult are recognised by their stem.  Only these beginnings keep counts per
-class; a rare or unseen one backs off to continuation counts of shorter sequences that
-both classes share, so an expression without evidence favours neither.
+Words and pairs of neighbouring words are counted in labelled documents.  Those whose
+share of toxic documents can hardly be chance carry a log likelihood ratio of their own.  Every other
+word is spelled out by two Kneser-Ney models, one fitted on toxic and one on ordinary
+documents: each predicts every letter of the word and its end from the four letters before.  What
+neither class has shown backs off to counts of shorter sequences that both share, so a spelling
+without evidence favours neither.
 
-The log likelihood ratio of a document, normalised by its number of words, and those of
-its strongest words are turned into a probability by a logistic curve fitted on labelled
-rows that the spelling models have not seen.
+The mean ratio of a document's words and those of its strongest ones are turned into a
+probability by a logistic curve fitted on labelled rows that were not counted.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Iterator
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEPTH = 6  # letters of a word's beginning, its end counting as one
-SHARED = 4  # letters of the longest sequence with shared counts
+from streetwise.llm.tables import staged
+
+WORD = re.compile(r"[^\W\d_]+")
 DISCOUNT = 0.75
 STRONGEST = 3
 NO_EVIDENCE = -30.0  # log odds of every text while labelled rows do not show both classes
+BEYOND_CHANCE = 23.9  # likelihood-ratio statistic that chance exceeds once in a million
+LETTERS = 5  # of a window
+BITS = 12  # for a letter; the scripts beyond them share codes, which sequences of letters still tell apart
+_LETTER = np.uint64(BITS)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-@cache
-def _letters() -> np.ndarray:
-    """Which 16-bit characters are letters."""
-    return np.array([chr(c).isalpha() for c in range(1 << 16)])
+class Places(dict):
+    """Words by place, in the order in which they are first asked for."""
 
+    def __missing__(self, word: str) -> int:
+        place = self[word] = len(self)
+        return place
 
-def word_beginnings(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the beginnings of each word of ``text``, and the last letters of each beginning.
 
-    Row ``i`` belongs to word ``i``; column ``n`` holds a 64-bit hash of its first ``n + 1``
-    letters, and the last four of them as 16-bit characters in one number.  The end of a word
-    counts as a letter; beyond it both are 0.  A text without letters has no rows.
-    """
-    units = np.frombuffer((text or "").lower().encode("utf-16-le", "surrogatepass"), "<u2")
-    letter = np.append(_letters()[units], False)
-    first = np.flatnonzero(letter & ~np.concatenate([[False], letter[:-1]]))
-    last = np.flatnonzero(letter[:-1] & ~letter[1:])
-    at = first[:, None] + np.arange(DEPTH)
-    inside, within = at <= last[:, None], at <= last[:, None] + 1
-    spelled = np.where(inside, np.append(units, 0)[np.minimum(at, len(units))], 0).astype(np.uint64)
-    keys, tails = np.zeros(at.shape, np.uint64), np.zeros(at.shape, np.uint64)
-    key, tail = np.ones(len(at), np.uint64), np.zeros(len(at), np.uint64)
-    for n in range(DEPTH):
-        key = (key + spelled[:, n]) * _MIX
-        key ^= key >> np.uint64(29)
-        tail = (tail << np.uint64(16)) | spelled[:, n]
-        keys[:, n], tails[:, n] = np.where(within[:, n], key, 0), np.where(within[:, n], tail, 0)
-    return keys, tails
+def read_words(texts: pd.Series) -> tuple[list[str], list[np.ndarray]]:
+    """The distinct words of ``texts`` in lower case, and for each text the places of its words among them."""
+    places = Places()
+    read = [np.array([*map(places.__getitem__, WORD.findall((text or "").lower()))], np.int32) for text in texts]
+    return list(places), read
 
 
-@dataclass
-class ToxicityModel:
-    """Log likelihood ratios by beginning and, for letters that never followed one, by what it was."""
+def word_keys(words: list[str]) -> np.ndarray:
+    """64-bit hashes of ``words``."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
-    seen: dict[int, float]
-    unseen: dict[int, float]
-    weights: np.ndarray
 
-    def tables(self) -> list[Ratios]:
-        """Both maps as sorted arrays."""
-        return [Ratios(self.seen), Ratios(self.unseen)]
+def pair_keys(keys: np.ndarray) -> np.ndarray:
+    """64-bit hashes of each word with the next one, from the words' own."""
+    mixed = (keys[:-1] ^ (keys[:-1] >> np.uint64(29))) * _MIX + keys[1:]
+    return (mixed ^ (mixed >> np.uint64(31))) * _MIX
+
+
+def last_letters(windows: np.ndarray, size: int) -> np.ndarray:
+    """The last ``size`` letters of each window."""
+    return windows & np.uint64((1 << BITS * size) - 1)
+
+
+def letter_windows(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Each letter and the end of each word with the four letters before it, and where each word's begin.
+
+    A window is one number.  Before a word stand zeros, after it a space.
+    """
+    start = "\0" * (LETTERS - 1)
+    units = np.frombuffer("".join(f"{start}{w} " for w in words).encode("utf-16-le", "surrogatepass"), "<u2").astype(np.uint64)
+    codes = np.where(units < 1 << BITS, units, 1 + units % np.uint64((1 << BITS) - 1))
+    packed = codes[LETTERS - 1 :].copy()
+    for back in range(1, LETTERS):
+        packed |= codes[LETTERS - 1 - back : len(codes) - back] << np.uint64(BITS * back)
+    last = units[LETTERS - 1 :]
+    ends = np.flatnonzero(last[last > 0] == ord(" "))
+    return packed[last > 0], np.append(0, ends[:-1] + 1)
 
 
 class Ratios:
-    """A map from 64-bit keys to numbers that is looked up for whole arrays at once."""
+    """A map from distinct 64-bit keys to numbers that is looked up for whole arrays at once."""
 
-    def __init__(self, ratios: dict[int, float]):
-        keys = np.fromiter(ratios, np.uint64, len(ratios))
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
         order = np.argsort(keys)
         self.keys = np.append(keys[order], np.uint64(2**64 - 1))
-        self.values = np.append(np.fromiter(ratios.values(), np.float32, len(ratios))[order], np.float32(0))
+        self.values = np.append(values[order], 0).astype(np.float32)
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Values of ``keys``, 0 for those missing, and which are there."""
@@ -91,71 +98,64 @@ class Ratios:
         return np.where(there, self.values[at], 0), there
 
 
-def shared_backoff(tails: Iterable[int]) -> Callable[[int], float]:
-    """Kneser-Ney probability of the last letter of a sequence, from the last letters of all different beginnings."""
-    levels = {SHARED: Counter(tails)}
-    for size in range(SHARED - 1, 0, -1):
-        levels[size] = Counter(k & ((1 << 16 * size) - 1) for k in levels[size + 1])
-    totals: dict[tuple[int, int], int] = defaultdict(int)
-    kinds: dict[tuple[int, int], int] = defaultdict(int)
-    for size, level in levels.items():
-        for k, n in level.items():
-            totals[size, k >> 16] += n
-            kinds[size, k >> 16] += 1
-
-    @cache
-    def probability(k: int, size: int = SHARED) -> float:
-        if size == 0:
-            return 1 / max(1, len(levels[1]))
-        k &= (1 << 16 * size) - 1
-        context = size, k >> 16
-        own = max(levels[size][k] - DISCOUNT, 0)
-        return (own + DISCOUNT * kinds[context] * probability(k, size - 1)) / totals[context]
-
-    return probability
-
-
-def beginning_ratios(counts: list[tuple[int, int, int, int, int]]) -> tuple[dict[int, float], dict[int, float]]:
-    """Both models as log ratios, from (beginning, the one a letter shorter, last letters, toxic count, ordinary count)."""
-    probability = shared_backoff(tail for _, _, tail, _, _ in counts)
-    total = [defaultdict(int), defaultdict(int)]
-    followers = [defaultdict(int), defaultdict(int)]
-    for _, before, _, *by_class in counts:
-        for c, n in enumerate(by_class):
-            total[c][before] += n
-            followers[c][before] += n > 0
-
-    def left(c: int, before: int) -> float:
-        """Share of probability that class ``c`` leaves to the shared counts."""
-        return DISCOUNT * followers[c][before] / total[c][before] if total[c][before] else 1.0
-
-    seen = {}
-    for key, before, tail, *by_class in counts:
-        p = [
-            max(n - DISCOUNT, 0) / max(1, total[c][before]) + left(c, before) * probability(tail)
-            for c, n in enumerate(by_class)
-        ]
-        seen[key] = math.log(p[0] / p[1])
-    return seen, {h: math.log(left(0, h) / left(1, h)) for h in total[0]}
-
-
-def document_features(text: str | None, seen: Ratios, unseen: Ratios) -> np.ndarray:
-    """A constant, the mean log ratio per word, and the ratios of the strongest words in falling order."""
-    features = np.zeros(2 + STRONGEST)
-    features[0] = 1
-    keys, _ = word_beginnings(text)
-    if len(keys):
-        words = np.zeros(len(keys))
-        open_words, before = np.arange(len(keys)), np.zeros(len(keys), np.uint64)
-        for n in range(DEPTH):
-            # Once a beginning is new to both models, longer ones tell nothing.
-            key = keys[open_words, n]
-            ratio, there = seen.find(key)
-            words[open_words] += np.where(there | (key == 0), ratio, unseen.find(before)[0])
-            open_words, before = open_words[there], key[there]
-        top = np.sort(words if len(words) <= STRONGEST else np.partition(words, -STRONGEST)[-STRONGEST:])[::-1]
-        features[1] = words.mean()
-        features[2 : 2 + len(top)] = top
+@dataclass
+class ToxicityModel:
+    """Log likelihood ratios of expressions, of letter windows, and of letters that never followed the four before."""
+
+    expressions: Ratios
+    seen: Ratios
+    unseen: Ratios
+    weights: np.ndarray
+
+
+def shared_backoff(windows: np.ndarray) -> np.ndarray:
+    """Kneser-Ney probability of the last letter of each distinct window after the ones before it but the first."""
+    levels = [np.unique(last_letters(windows, LETTERS - 1), return_counts=True)]
+    for size in range(LETTERS - 2, 0, -1):
+        levels.append(np.unique(last_letters(levels[-1][0], size), return_counts=True))
+    shorter, p = np.zeros(1, np.uint64), np.array([1 / len(levels[-1][0])])
+    for size, (keys, n) in enumerate(reversed(levels)):
+        _, context = np.unique(keys >> _LETTER, return_inverse=True)
+        total, kinds = np.bincount(context, n), np.bincount(context)
+        lower = p[np.searchsorted(shorter, last_letters(keys, size))]
+        shorter, p = keys, (n - DISCOUNT + DISCOUNT * kinds[context] * lower) / total[context]
+    return p[np.searchsorted(shorter, last_letters(windows, LETTERS - 1))]
+
+
+def spelling_ratios(windows: np.ndarray, by_class: list[np.ndarray]) -> tuple[Ratios, Ratios]:
+    """Both models as log ratios, from distinct windows and their toxic and ordinary counts."""
+    shared = shared_backoff(windows)
+    before, context = np.unique(windows >> _LETTER, return_inverse=True)
+    p, left = [], []
+    for n in by_class:
+        total, kinds = np.bincount(context, n, len(before)), np.bincount(context, n > 0, len(before))
+        # The share of probability that this class leaves to the shared counts.
+        left.append(np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0))
+        p.append(np.maximum(n - DISCOUNT, 0) / np.maximum(total, 1)[context] + left[-1][context] * shared)
+    counted = by_class[0] + by_class[1] > 0
+    return Ratios(windows[counted], np.log(p[0] / p[1])[counted]), Ratios(before, np.log(left[0] / left[1]))
+
+
+def document_features(texts: pd.Series, model: ToxicityModel) -> np.ndarray:
+    """For each text a constant, the mean log ratio per word, and the ratios of the strongest words in falling order."""
+    features = np.zeros((len(texts), 2 + STRONGEST))
+    features[:, 0] = 1
+    words, read = read_words(texts)
+    if not words:
+        return features
+    keys, (windows, starts) = word_keys(words), letter_windows(words)
+    ratio, there = model.seen.find(windows)
+    spelled = np.add.reduceat(np.where(there, ratio, model.unseen.find(windows >> _LETTER)[0]), starts)
+    ratio, there = model.expressions.find(keys)
+    alone = np.where(there, ratio, spelled)
+    for row, at in zip(features, read):
+        if len(at):
+            own = alone[at]
+            ratio, there = model.expressions.find(pair_keys(keys[at]))
+            own[1:] = np.where(there, ratio, own[1:])
+            top = np.sort(own if len(own) <= STRONGEST else np.partition(own, -STRONGEST)[-STRONGEST:])[::-1]
+            row[1] = own.mean()
+            row[2 : 2 + len(top)] = top
     return features
 
 
@@ -170,56 +170,87 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.1, steps: int
     return w
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 4_000) -> ToxicityModel:
-    """Fit on labelled documents: ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1).
+def count_evidence(docs: DataFrame) -> DataFrame:
+    """Toxic and ordinary counts of expressions and of ``letters`` windows, for ``docs`` (text, toxic 0 or 1).
 
-    At most ``sample_rows`` rows of each class are used, chosen by a hash of their id.  Two thirds
-    fit the spelling models, the rest the logistic curve.  Rows with a null label are left out;
-    without rows of both classes nothing speaks against any document, and all score almost 0.
+    An expression is a word or a pair of neighbours, and counts once a document; those of a single document
+    are left out.  A window counts once for each word and document.
     """
-    chosen = [
-        labels.where(F.col("toxic") == c).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-        for c in (1, 0)
-    ]
-    share = F.pmod(F.xxhash64("doc_id", F.lit("share")), F.lit(3))
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").withColumn("share", share)
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for toxic, texts in frame.groupby("toxic")["text"]:
-                keys, tails = map(np.concatenate, zip(*map(word_beginnings, texts)))
-                before = np.hstack([np.zeros((len(keys), 1), np.uint64), keys[:, :-1]])
-                used = keys > 0
-                key, at, n = np.unique(keys[used], return_index=True, return_counts=True)
-                yield pd.DataFrame(
-                    {
-                        "key": key.view(np.int64),
-                        "before": before[used][at].view(np.int64),
-                        "tail": tails[used][at].view(np.int64),
-                        "toxic": n * int(toxic == 1),
-                        "ordinary": n * int(toxic == 0),
-                    }
-                )
-
-    counts = (
-        sample.where(F.col("share") > 0)
-        .select("text", "toxic")
-        .mapInPandas(count, "key bigint, before bigint, tail bigint, toxic bigint, ordinary bigint")
-        .groupBy("key", "before", "tail")
+            words, read = read_words(frame["text"])
+            if not words:
+                continue
+            keys, by_word, found = word_keys(words), np.zeros((2, len(words)), np.int64), ([], [])
+            for toxic, at in zip(frame["toxic"], read):
+                if toxic in (0, 1):
+                    by_word[int(toxic), np.unique(at)] += 1
+                    found[int(toxic)].append(np.unique(pair_keys(keys[at])))
+            windows, starts = letter_windows(words)
+            distinct, place = np.unique(windows, return_inverse=True)
+            times = np.diff(starts, append=len(windows))
+            n = [np.bincount(place, np.repeat(of_class, times)).astype(np.int64) for of_class in by_word]
+            yield pd.DataFrame({"key": distinct.view(np.int64), "letters": True, "toxic": n[1], "ordinary": n[0]})
+            used = by_word.any(axis=0)
+            yield pd.DataFrame({"key": keys[used].view(np.int64), "letters": False, "toxic": by_word[1, used], "ordinary": by_word[0, used]})
+            for toxic, pairs in enumerate(found):
+                if pairs:
+                    pair, n = np.unique(np.concatenate(pairs), return_counts=True)
+                    yield pd.DataFrame({"key": pair.view(np.int64), "letters": False, "toxic": n * toxic, "ordinary": n * (1 - toxic)})
+
+    return (
+        docs.select("text", "toxic")
+        .mapInPandas(count, "key bigint, letters boolean, toxic bigint, ordinary bigint")
+        .groupBy("key", "letters")
         .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-        .toPandas()
+        .where("letters or toxic + ordinary > 1")
     )
-    keyed = [counts[c].to_numpy(np.int64).view(np.uint64).tolist() for c in ("key", "before", "tail")]
-    seen, unseen = beginning_ratios(list(zip(*keyed, counts["toxic"].tolist(), counts["ordinary"].tolist())))
-    model = ToxicityModel(seen, unseen, np.array([NO_EVIDENCE] + [0.0] * (1 + STRONGEST)))
+
+
+def telling_expressions(counts: DataFrame, toxic_docs: int, ordinary_docs: int) -> DataFrame:
+    """``key`` and log ``ratio`` of the expressions whose shares of both classes differ beyond chance."""
+    n, share = F.col("toxic") + F.col("ordinary"), toxic_docs / (toxic_docs + ordinary_docs)
+
+    def surprise(count: str, expected: Column) -> Column:
+        return F.when(F.col(count) > 0, 2 * F.col(count) * F.log(F.col(count) / expected)).otherwise(0.0)
+
+    ratio = F.log((F.col("toxic") + 0.5) / (toxic_docs + 1)) - F.log((F.col("ordinary") + 0.5) / (ordinary_docs + 1))
+    telling = surprise("toxic", n * share) + surprise("ordinary", n * (1 - share)) > BEYOND_CHANCE
+    return counts.where("not letters").where(telling).select("key", ratio.alias("ratio"))
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 4_000) -> ToxicityModel:
+    """Fit on labelled documents: ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1).
+
+    At most ``sample_rows`` rows of each class are used, chosen by a hash of their id.  Two thirds
+    are counted, the rest fits the logistic curve.  Rows with a null label are left out; without rows of both classes nothing speaks
+    against any document, and all score almost 0.
+    """
+    share = F.pmod(F.xxhash64("doc_id", F.lit("share")), F.lit(3))
+    known = labels.where("toxic in (0, 1)").select("doc_id", "toxic", share.alias("share"))
+    chosen = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows) for c in (1, 0)]
+    known = chosen[0].unionByName(chosen[1])
+    counted, rest = known.where("share > 0").drop("share"), known.where("share = 0").drop("share")
+    none = Ratios(np.zeros(0, np.uint64), np.zeros(0))
+    model = ToxicityModel(none, none, none, np.array([NO_EVIDENCE] + [0.0] * (1 + STRONGEST)))
+    n = {r["toxic"]: r["count"] for r in docs.select("doc_id").join(counted, "doc_id").groupBy("toxic").count().collect()}
+    if len(n) < 2:
+        return model
+
+    counts = staged(count_evidence(docs.select("doc_id", "text").join(F.broadcast(counted), "doc_id")), "toxicity-counts")
+    telling = telling_expressions(counts, n[1], n[0]).toPandas()
+    model.expressions = Ratios(telling["key"].to_numpy(np.int64).view(np.uint64), telling["ratio"].to_numpy())
+    spelled = counts.where("letters").select("key", "toxic", "ordinary").toPandas()
+    windows = spelled["key"].to_numpy(np.int64).view(np.uint64)
+    model.seen, model.unseen = spelling_ratios(windows, [spelled[c].to_numpy() for c in ("toxic", "ordinary")])
 
     def examples(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tables = model.tables()
         for frame in frames:
-            yield pd.DataFrame({"toxic": frame["toxic"], "x": [document_features(t, *tables) for t in frame["text"]]})
+            yield pd.DataFrame({"toxic": frame["toxic"], "x": list(document_features(frame["text"], model))})
 
-    held_back = sample.where(F.col("share") == 0).select("toxic", "text")
-    curve = held_back.mapInPandas(examples, "toxic int, x array<double>").toPandas()
+    sample = docs.select("doc_id", "text").join(F.broadcast(rest), "doc_id")
+    curve = sample.select("toxic", "text").mapInPandas(examples, "toxic int, x array<double>").toPandas()
     if curve["toxic"].nunique() == 2:
         model.weights = fit_logistic(np.array(curve["x"].tolist()), curve["toxic"].to_numpy(float))
     return model
@@ -230,10 +261,8 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tables = model.tables()
         for texts in batches:
-            x = np.array([document_features(t, *tables) for t in texts]).reshape(-1, 2 + STRONGEST)
-            yield pd.Series(1 / (1 + np.exp(-np.clip(x @ model.weights, -30, 30))))
+            yield pd.Series(1 / (1 + np.exp(-np.clip(document_features(texts, model) @ model.weights, -30, 30))))
 
     return docs.withColumn("toxicity", score("text"))
 

@@ -125,6 +125,24 @@ def test_toxicity_of_held_out_documents(spark, data_dir, odd_docs):
     assert toxicity.with_toxicity(odd_docs, nothing).select("toxicity").distinct().count() == 1
 
 
+def labelled_texts(spark, toxic, ordinary):
+    """Documents and labels from phrases, each between the same plain words; all made up for these tests."""
+    pick = random.Random(3)
+    plain = "the house stands near a river and people walk there on quiet days".split()
+    rows = [(" ".join([*pick.choices(plain, k=8), phrase, *pick.choices(plain, k=8)]), c) for c, of in ((1, toxic), (0, ordinary)) for phrase in of]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "doc_id bigint, text string")
+    return docs, spark.createDataFrame([(i, c) for i, (_, c) in enumerate(rows)], "doc_id bigint, toxic int")
+
+
+def test_toxicity_reads_whole_words_and_their_neighbours(spark):
+    toxic = ["motherfucker", "Schlampe", "salope", "drop dead"]
+    ordinary = ["mother", "Schlamm", "salopette", "drop it, a dead end"]
+    model = toxicity.fit_toxicity(*labelled_texts(spark, toxic * 80, ordinary * 80))
+    texts = spark.createDataFrame([(f"people near the {phrase} there",) for phrase in toxic + ordinary], "text string")
+    scores = [r.toxicity for r in toxicity.with_toxicity(texts, model).collect()]
+    assert min(scores[:4]) >= 0.3 > max(scores[4:]), scores
+
+
 def test_without_both_classes_no_document_is_dropped(spark, out_dir):
     docs = spark.createDataFrame([(i, f"plain text number {i}") for i in range(12)], "doc_id bigint, text string")
     for name, toxic in {"none": [], "null": [None] * 12, "toxic": [1] * 12}.items():
