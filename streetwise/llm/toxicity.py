@@ -1,11 +1,11 @@
 """Toxicity scores from expressions that tell toxic from ordinary documents, and from how words are spelled.
 
-Words and pairs of neighbouring words are counted in labelled documents.  Those whose
+Words and pairs of neighbouring words are counted in all labelled documents.  Those whose
 share of toxic documents can hardly be chance carry a log likelihood ratio of their own.  Every other
 word is spelled out by two Kneser-Ney models, one fitted on toxic and one on ordinary
 documents: each predicts every letter of the word and its end from the four letters before.  What
-neither class has shown backs off to counts of shorter sequences that both share, so a spelling
-without evidence favours neither.
+neither class has shown backs off to counts of shorter sequences in the words of all documents,
+labelled or not, so a spelling without evidence favours neither.
 
 The mean ratio of a document's words and those of its strongest ones are turned into a
 probability by a logistic curve fitted on labelled rows that were not counted.
@@ -29,6 +29,7 @@ WORD = re.compile(r"[^\W\d_]+")
 DISCOUNT = 0.75
 STRONGEST = 3
 NO_EVIDENCE = -30.0  # log odds of every text while labelled rows do not show both classes
+BROADCAST_ROWS = 1_000_000  # labels up to this number go to the texts, which saves moving the texts
 BEYOND_CHANCE = 23.9  # likelihood-ratio statistic that chance exceeds once in a million
 LETTERS = 5  # of a window
 BITS = 12  # for a letter; the scripts beyond them share codes, which sequences of letters still tell apart
@@ -171,10 +172,11 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.1, steps: int
 
 
 def count_evidence(docs: DataFrame) -> DataFrame:
-    """Toxic and ordinary counts of expressions and of ``letters`` windows, for ``docs`` (text, toxic 0 or 1).
+    """Toxic and ordinary counts of expressions and of ``letters`` windows, for ``docs`` (text, toxic 0, 1 or null).
 
     An expression is a word or a pair of neighbours, and counts once a document; those of a single document
-    are left out.  A window counts once for each word and document.
+    are left out.  A window counts once for each word and document.  Windows of documents without a label
+    are listed too.
     """
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -223,14 +225,12 @@ def telling_expressions(counts: DataFrame, toxic_docs: int, ordinary_docs: int)
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 4_000) -> ToxicityModel:
     """Fit on labelled documents: ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1).
 
-    At most ``sample_rows`` rows of each class are used, chosen by a hash of their id.  Two thirds
-    are counted, the rest fits the logistic curve.  Rows with a null label are left out; without rows of both classes nothing speaks
-    against any document, and all score almost 0.
+    Two thirds of the labelled rows, chosen by a hash of their id, are counted, however many there are.  Of
+    the rest at most ``sample_rows`` of each class fit the logistic curve.  Rows with a null label count as
+    unlabelled; without rows of both classes nothing speaks against any document, and all score almost 0.
     """
     share = F.pmod(F.xxhash64("doc_id", F.lit("share")), F.lit(3))
     known = labels.where("toxic in (0, 1)").select("doc_id", "toxic", share.alias("share"))
-    chosen = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows) for c in (1, 0)]
-    known = chosen[0].unionByName(chosen[1])
     counted, rest = known.where("share > 0").drop("share"), known.where("share = 0").drop("share")
     none = Ratios(np.zeros(0, np.uint64), np.zeros(0))
     model = ToxicityModel(none, none, none, np.array([NO_EVIDENCE] + [0.0] * (1 + STRONGEST)))
@@ -238,7 +238,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 4_000) -
     if len(n) < 2:
         return model
 
-    counts = staged(count_evidence(docs.select("doc_id", "text").join(F.broadcast(counted), "doc_id")), "toxicity-counts")
+    labelled = F.broadcast(counted) if sum(n.values()) <= BROADCAST_ROWS else counted
+    counts = staged(count_evidence(docs.select("doc_id", "text").join(labelled, "doc_id", "left")), "toxicity-counts")
     telling = telling_expressions(counts, n[1], n[0]).toPandas()
     model.expressions = Ratios(telling["key"].to_numpy(np.int64).view(np.uint64), telling["ratio"].to_numpy())
     spelled = counts.where("letters").select("key", "toxic", "ordinary").toPandas()
@@ -249,10 +250,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 4_000) -
         for frame in frames:
             yield pd.DataFrame({"toxic": frame["toxic"], "x": list(document_features(frame["text"], model))})
 
-    sample = docs.select("doc_id", "text").join(F.broadcast(rest), "doc_id")
+    chosen = [rest.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows) for c in (1, 0)]
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
     curve = sample.select("toxic", "text").mapInPandas(examples, "toxic int, x array<double>").toPandas()
     if curve["toxic"].nunique() == 2:
         model.weights = fit_logistic(np.array(curve["x"].tolist()), curve["toxic"].to_numpy(float))
+        # The sample may hold another share of toxic rows than the labels do.
+        drawn, whole = curve["toxic"].value_counts(), {r["toxic"]: r["count"] for r in rest.groupBy("toxic").count().collect()}
+        model.weights[0] += np.log(whole[1] / drawn[1]) - np.log(whole[0] / drawn[0])
     return model
 
 

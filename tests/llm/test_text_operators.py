@@ -143,6 +143,15 @@ def test_toxicity_reads_whole_words_and_their_neighbours(spark):
     assert min(scores[:4]) >= 0.3 > max(scores[4:]), scores
 
 
+def test_toxicity_counts_more_labels_than_the_curve_needs(spark):
+    insults = ["".join(random.Random(i).choices("bcdfgklmnprstvwz", k=7)) for i in range(30)]  # made up
+    docs, labels = labelled_texts(spark, insults * 40, ["garden"] * 1200)
+    model = toxicity.fit_toxicity(docs, labels, sample_rows=30)
+    texts = spark.createDataFrame([(f"people near the {word} there",) for word in [*insults, "garden"]], "text string")
+    *scores, clean = [r.toxicity for r in toxicity.with_toxicity(texts, model).collect()]
+    assert min(scores) >= 0.3 > clean, (scores, clean)
+
+
 def test_without_both_classes_no_document_is_dropped(spark, out_dir):
     docs = spark.createDataFrame([(i, f"plain text number {i}") for i in range(12)], "doc_id bigint, text string")
     for name, toxic in {"none": [], "null": [None] * 12, "toxic": [1] * 12}.items():
