@@ -82,6 +82,15 @@ def measures(docs: DataFrame) -> DataFrame:
     return repeated.withColumn("n_repeat_words", covered).drop("windows")
 
 
+def kept_apart(measured: DataFrame) -> DataFrame:
+    """``measured`` unchanged, behind a generator that filters on later columns do not cross.
+
+    A filter on the verdict would otherwise be moved below the measures, with a copy of
+    each nested measure for every place that names it, and would never be planned.
+    """
+    return measured.select(F.inline(F.array(F.struct(*measured.columns))))
+
+
 def base_failed() -> Column:
     """Too short to judge, or mostly repeated phrases."""
     return (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
@@ -131,7 +140,7 @@ def judge_documents(docs: DataFrame, rules: list[Rule] | None = None, sample_row
     sample = staged(measures(docs.select("doc_id", "text").sample(share, seed=1)), "quality-sample")
     ordered = cascade_order(sample, rules or default_rules())
     return (
-        measures(docs)
+        kept_apart(measures(docs))
         .withColumn("base_failed", base_failed())
         .withColumn("rejected_by", F.when(F.col("base_failed"), "base").otherwise(first_rejection(ordered)))
         .withColumn("kept", F.col("rejected_by").isNull())
