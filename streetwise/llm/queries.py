@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetwise.llm import byte_bpe, neighbours, packing, quality_rules, secret_scan, shingle_join, token_files, toxicity, weak_labels
+from streetwise.llm import byte_bpe, neighbours, packing, quality_rules, secret_scan, shingle_join, source_divergence, token_counts, token_files, toxicity, weak_labels
 from streetwise.llm.tables import read_table
 from streetwise.llm.word_tokens import default_tokenizer
 from streetwise.session import new_run_dir
@@ -97,3 +97,14 @@ def token_file_digests(spark: SparkSession, root: str) -> DataFrame:
     path = new_run_dir(spark, "token-files")
     token_files.write_token_files(read_table(spark, root, "documents"), path, default_tokenizer(), end_id=2)
     return token_files.token_digests(token_files.read_token_files(spark, path))
+
+
+def source_divergences(spark: SparkSession, root: str) -> DataFrame:
+    """How far each source's words lie from those of every other source of its language, and which words make it so."""
+    return source_divergence.source_divergence(read_table(spark, root, "documents"))
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a training sequence of 2048 tokens."""
+    counted = token_counts.count_tokens(read_table(spark, root, "documents"), default_tokenizer())
+    return counted.withColumn("over_limit", F.col("n_tokens") > 2048)
