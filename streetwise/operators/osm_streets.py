@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streetwise.operators import spatial
 from streetwise.operators.components import connected_components
 from streetwise.sources import osm
 
@@ -128,6 +129,36 @@ def street_segment_components(ways: DataFrame) -> DataFrame:
     )
 
 
+def infer_district_overrides(clean: DataFrame, homonyms: DataFrame, nodes: DataFrame, ways: DataFrame, districts: DataFrame) -> DataFrame:
+    """Districts of a shared street name that hold parts of one street crossing their border.
+
+    Two districts with clean points of the name are linked when a connected street on the
+    map, named so now or formerly, has nodes in both.  In each linked group the district
+    with most points (then the least name) is the main one; every other district gets a row
+    (street, district, other_district = the main one, points).
+    """
+    way = osm.current_ways(ways.select("id", "nodes", "tags", "version")).withColumnRenamed("id", "way_id")
+    parts = way.join(street_segment_components(ways).select("way_id", "component_id"), "way_id")
+    named = parts.select("component_id", F.explode(F.array(_tag("name"), _tag("old_name"))).alias("street")).dropna().distinct()
+    refs = parts.select("component_id", F.explode("nodes").alias("id")).distinct()
+    places = refs.join(osm.current_nodes(nodes.select("id", "lon", "lat", "version")), "id").select("component_id", "lon", "lat")
+    touched = (
+        spatial.point_in_polygon_join(places, districts, ["relation_id"])
+        .join(districts.select("relation_id", F.col("name").alias("district")), "relation_id")
+        .select("component_id", "district")
+        .distinct()
+    )
+    held = clean.join(homonyms.select("street"), "street", "left_semi").groupBy("street", "district").agg(F.count("*").alias("points"))
+    crossing = named.join(touched, "component_id").join(held, ["street", "district"])
+    least = crossing.groupBy("street", "component_id").agg(F.min("district").alias("least"))
+    links = crossing.join(least, ["street", "component_id"]).select(F.struct("street", "district").alias("a"), F.struct("street", F.col("least").alias("district")).alias("b"))
+    linked = connected_components(links)
+    groups = linked.unionByName(linked.select(F.col("root").alias("node"), "root").distinct())
+    members = groups.select("node.street", "node.district", "root").join(held, ["street", "district"])
+    main = members.groupBy("root").agg(F.min(F.struct(-F.col("points"), "district")).alias("m")).select("root", F.col("m.district").alias("other_district"))
+    return members.join(main, "root").where("district != other_district").select("street", "district", "other_district", "points")
+
+
 # Reference statements, for testing against an independent engine.
 _CURRENT = """
   cur_ways AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY version DESC) rn FROM osm_ways) WHERE rn = 1),

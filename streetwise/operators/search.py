@@ -338,47 +338,66 @@ def search_token_votes(requests: DataFrame, index: DataFrame, size: int = 10, st
     return votes.groupBy("query_id", "key").agg(F.sum("v").alias("score"))
 
 
-def _grams(col: Column, n: int) -> Column:
-    """All substrings of length ``n`` (the empty string for ``n = 0``)."""
-    if n == 0:
-        return F.array(F.lit(""))
-    return F.expr(
-        f"transform(sequence(1, greatest(char_length(_u) - {n} + 1, 1)), i -> substr(_u, i, {n}))"
-    )
+GRAM = 3
+_META = r"[.*+?^${}()|\[\]\\]"
 
 
-def search_substring(requests: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """(query_id, key) where the upper-cased key contains the upper-cased text.
+def cleaned_text() -> Column:
+    """The request's text without the characters that have a meaning in regular expressions."""
+    return F.regexp_replace("text", _META, "")
+
 
-    Each distinct text is joined to the keys on one of its n-grams (its first
-    trigram, or the whole text when shorter) and verified with ``contains``.
+def _grams(text: Column, size: Column) -> Column:
+    """Distinct substrings of ``text`` with ``size`` characters."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - size + 1, F.lit(1)))
+    return F.array_distinct(F.transform(starts, lambda at: F.substr(text, at, size)))
+
+
+def containing(texts: DataFrame, titles: DataFrame) -> DataFrame:
+    """(text, title) where ``folded``, the title's form for comparison, contains the text.
+
+    ``texts`` has the column ``text``, ``titles`` has ``title`` and ``folded``.  Titles are
+    looked up by the rarest of the text's three-letter substrings, so a common street-type
+    word in a longer text does not bring up all titles.  The empty text is in every title.
     """
-    texts = (
-        one_per_request(requests)
-        .where(F.col("text").isNotNull())
-        .select("query_id", "text", F.upper("text").alias("u"))
+    size = F.explode(F.array(*map(F.lit, range(GRAM + 1)))).alias("size")
+    index = titles.distinct().select("title", "folded", size).where(F.length("folded") >= F.col("size"))
+    index = index.withColumn("gram", F.explode(_grams(F.col("folded"), F.col("size"))))
+    asked = texts.select("text").distinct().withColumn("size", F.least(F.length("text"), F.lit(GRAM)))
+    asked = asked.withColumn("gram", F.explode(_grams(F.col("text"), F.col("size"))))
+    known = asked.join(index.groupBy("size", "gram").count(), ["size", "gram"], "left")
+    rarest = known.groupBy("text").agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "size", "gram")).alias("r")).select("text", "r.size", "r.gram")
+    return rarest.join(index, ["size", "gram"]).where(F.contains("folded", "text")).select("text", "title")
+
+
+def title_filter_options(requests: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Titles that contain each request's text without regard to case, and which stricter settings match too.
+
+    ``at_start``: the title starts with the text; ``same_case``: it contains the text as
+    written; ``same_case_at_start``: both.  Texts are cleaned as for prefix search.
+    """
+    texts = one_per_request(requests).select("query_id", cleaned_text().alias("written")).where("written != ''").withColumn("text", F.lower("written"))
+    titles = gazetteer.select(F.col("key").alias("title"), F.lower("key").alias("folded"))
+    return texts.join(containing(texts, titles), "text").select(
+        "query_id",
+        "title",
+        F.startswith(F.lower("title"), "text").alias("at_start"),
+        F.contains("title", "written").alias("same_case"),
+        F.startswith("title", "written").alias("same_case_at_start"),
     )
-    distinct = texts.select("u").distinct().withColumn("L", F.least(F.length("u"), F.lit(3)))
-    probe = distinct.withColumn("gram", F.expr("substr(u, 1, L)"))
-    keys = gazetteer.select("key").distinct().withColumn("_u", F.upper("key"))
-    grams = None
-    for n in range(4):
-        part = keys.select("key", "_u", F.lit(n).alias("L"), F.explode(_grams(F.col("_u"), n)).alias("gram")).where(
-            F.length("gram") == n
-        )
-        grams = part if grams is None else grams.unionByName(part)
-    grams = grams.distinct()
-    hits = probe.join(grams, ["L", "gram"]).where(F.col("_u").contains(F.col("u"))).select("u", "key").distinct()
-    return texts.join(hits, "u").select("query_id", "key")
 
 
-_META = r"[.*+?^${}()|\[\]\\]"
+def search_substring(requests: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """(query_id, key) where the upper-cased key contains the upper-cased text."""
+    texts = one_per_request(requests).where("text is not null").select("query_id", F.upper("text").alias("text"))
+    keys = gazetteer.select(F.col("key").alias("title"), F.upper("key").alias("folded"))
+    return texts.join(containing(texts, keys), "text").select("query_id", F.col("title").alias("key"))
 
 
 def search_prefix(requests: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """(query_id, title) where the lower-cased title starts with the cleaned, lower-cased text."""
     texts = one_per_request(requests).select(
-        "query_id", F.lower(F.regexp_replace(F.col("text"), _META, "")).alias("p")
+        "query_id", F.lower(cleaned_text()).alias("p")
     ).where(F.col("p").isNotNull() & (F.length("p") > 0))
     distinct = texts.select("p").distinct().withColumn("L", F.least(F.length("p"), F.lit(3)))
     probe = distinct.withColumn("pre", F.expr("substr(p, 1, L)"))

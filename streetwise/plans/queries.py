@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from streetwise import schemas
 from streetwise.operators import addresses as addr
 from streetwise.operators import gazetteer as gz
-from streetwise.operators import matching, osm_streets, quality, renames, search
+from streetwise.operators import click_model, houses, matching, names, osm_streets, quality, renames, search
 from streetwise.plans.conflation import Conflation
 from streetwise.plans.geocoding import Geocoding
 from streetwise.session import new_run_dir, shared_dir
@@ -294,6 +294,35 @@ def osm_missing_house_numbers(spark, root):
     return quality.osm_missing_house_numbers(c.gazetteer, c.src.osm_nodes)
 
 
+def osm_house_coverage(spark, root):
+    c = conflation(spark, root)
+    return houses.osm_house_coverage(c.gazetteer, c.src.osm_nodes)
+
+
+def osm_address_sync(spark, root):
+    c = conflation(spark, root)
+    return houses.osm_address_sync(c.gazetteer, c.src.osm_nodes)
+
+
+def reverse_geocode(spark, root):
+    c = conflation(spark, root)
+    return houses.reverse_geocode(c.src.address_points, c.gazetteer)
+
+
+def misplaced_addresses(spark, root):
+    c = conflation(spark, root)
+    return houses.misplaced_addresses(c.renamed, c.src.osm_nodes, c.src.osm_ways)
+
+
+def infer_district_overrides(spark, root):
+    c = conflation(spark, root)
+    return osm_streets.infer_district_overrides(c.clean, c.homonyms, c.src.osm_nodes, c.src.osm_ways, c.districts)
+
+
+def unmatched_rename_report(spark, root):
+    return names.unmatched_rename_report(clean_renames(spark, root), unmatched_renames(spark, root), street_keys(spark, root))
+
+
 # -- search -----------------------------------------------------------------------
 
 
@@ -332,6 +361,15 @@ def search_prefix(spark, root):
     return search.search_prefix(c.src.geocode_requests, c.gazetteer)
 
 
+def title_filter_options(spark, root):
+    c = conflation(spark, root)
+    return search.title_filter_options(c.src.geocode_requests, c.gazetteer)
+
+
+def search_click_model(spark, root):
+    return click_model.search_click_model(_src(spark, root).search_log)
+
+
 def format_results(spark, root):
     return search.format_results(geocoding(spark, root).results)
 

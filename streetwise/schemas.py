@@ -17,13 +17,13 @@ from pyspark.sql.types import (
 )
 
 
-def _struct(*fields):
+def struct(*fields):
     return StructType([StructField(n, t, True) for n, t in fields])
 
 
 TAGS = MapType(StringType(), StringType())
 
-ADDRESS_POINTS = _struct(
+ADDRESS_POINTS = struct(
     ("lon", DoubleType()),
     ("lat", DoubleType()),
     ("number", StringType()),
@@ -39,16 +39,16 @@ ADDRESS_POINTS = _struct(
     ("loaded_at", TimestampType()),
 )
 
-RENAME_FEED = _struct(
+RENAME_FEED = struct(
     ("doc_id", LongType()),
     ("city", StringType()),
     ("fetched_at", TimestampType()),
     ("body", StringType()),
 )
 
-STREET_TYPES = _struct(("type", StringType()), ("word", StringType()))
+STREET_TYPES = struct(("type", StringType()), ("word", StringType()))
 
-OSM_NODES = _struct(
+OSM_NODES = struct(
     ("id", LongType()),
     ("lon", DoubleType()),
     ("lat", DoubleType()),
@@ -57,7 +57,7 @@ OSM_NODES = _struct(
     ("changed_at", TimestampType()),
 )
 
-OSM_WAYS = _struct(
+OSM_WAYS = struct(
     ("id", LongType()),
     ("nodes", ArrayType(LongType())),
     ("tags", TAGS),
@@ -65,9 +65,9 @@ OSM_WAYS = _struct(
     ("changed_at", TimestampType()),
 )
 
-MEMBER = _struct(("type", StringType()), ("ref", LongType()), ("role", StringType()))
+MEMBER = struct(("type", StringType()), ("ref", LongType()), ("role", StringType()))
 
-OSM_RELATIONS = _struct(
+OSM_RELATIONS = struct(
     ("id", LongType()),
     ("members", ArrayType(MEMBER)),
     ("tags", TAGS),
@@ -75,7 +75,7 @@ OSM_RELATIONS = _struct(
     ("changed_at", TimestampType()),
 )
 
-CURATION_RULES = _struct(
+CURATION_RULES = struct(
     ("rule_id", LongType()),
     ("kind", StringType()),
     ("tier", IntegerType()),
@@ -88,7 +88,7 @@ CURATION_RULES = _struct(
     ("added_at", TimestampType()),
 )
 
-GEOCODE_REQUESTS = _struct(
+GEOCODE_REQUESTS = struct(
     ("query_id", LongType()),
     ("text", StringType()),
     ("requested_at", TimestampType()),
@@ -96,6 +96,16 @@ GEOCODE_REQUESTS = _struct(
     ("chosen_title", StringType()),
 )
 
+SEARCH_LOG = struct(
+    ("search_id", LongType()),
+    ("user_id", LongType()),
+    ("text", StringType()),
+    ("searched_at", TimestampType()),
+    ("received_at", TimestampType()),
+    ("shown", ArrayType(StringType())),
+    ("chosen_title", StringType()),
+)
+
 INPUTS = {
     "address_points": ADDRESS_POINTS,
     "rename_feed": RENAME_FEED,
@@ -105,10 +115,11 @@ INPUTS = {
     "osm_relations": OSM_RELATIONS,
     "curation_rules": CURATION_RULES,
     "geocode_requests": GEOCODE_REQUESTS,
+    "search_log": SEARCH_LOG,
 }
 
 # Rename register entries, as parsed from one area of a feed document.
-FEED_OBJECT = _struct(
+FEED_OBJECT = struct(
     ("type", StringType()),
     ("oldName", StringType()),
     ("newName", StringType()),
@@ -116,11 +127,11 @@ FEED_OBJECT = _struct(
     ("decree", StringType()),
 )
 
-EDGE = _struct(("x1", DoubleType()), ("y1", DoubleType()), ("x2", DoubleType()), ("y2", DoubleType()))
+EDGE = struct(("x1", DoubleType()), ("y1", DoubleType()), ("x2", DoubleType()), ("y2", DoubleType()))
 
-RENAMES = _struct(("district", StringType()), ("old_name", StringType()), ("name", StringType()))
+RENAMES = struct(("district", StringType()), ("old_name", StringType()), ("name", StringType()))
 
-CROSSWALK = _struct(
+CROSSWALK = struct(
     ("district", StringType()),
     ("street", StringType()),
     ("old_name", StringType()),
@@ -128,7 +139,7 @@ CROSSWALK = _struct(
     ("tier", IntegerType()),
 )
 
-RENAMED = _struct(
+RENAMED = struct(
     ("street", StringType()),
     ("number", StringType()),
     ("lat", DoubleType()),
@@ -138,7 +149,7 @@ RENAMED = _struct(
     ("hash", StringType()),
 )
 
-CATALOG = _struct(
+CATALOG = struct(
     ("street", StringType()),
     ("name", StringType()),
     ("name_ru", StringType()),
@@ -146,7 +157,7 @@ CATALOG = _struct(
     ("old_name", StringType()),
 )
 
-ALT = _struct(
+ALT = struct(
     ("name", StringType()),
     ("name_ru", StringType()),
     ("name_en", StringType()),
@@ -154,7 +165,7 @@ ALT = _struct(
     ("district", StringType()),
 )
 
-HOUSE = _struct(("number", StringType()), ("lat", DoubleType()), ("lon", DoubleType()))
+HOUSE = struct(("number", StringType()), ("lat", DoubleType()), ("lon", DoubleType()))
 
 GAZETTEER = StructType(
     [
@@ -164,7 +175,7 @@ GAZETTEER = StructType(
     ]
 )
 
-GEOCODE_RESULTS = _struct(
+GEOCODE_RESULTS = struct(
     ("query_id", LongType()),
     ("rank", IntegerType()),
     ("title", StringType()),

@@ -18,17 +18,20 @@ from streetwise.session import stage
 ADDRESS_COLUMNS = [f.name for f in schemas.ADDRESS_POINTS.fields]
 
 
+def is_blank(column: str) -> Column:
+    """Null or empty."""
+    return F.col(column).isNull() | (F.col(column) == "")
+
+
+def has_position() -> Column:
+    """Longitude and latitude are given and lie on the earth."""
+    lon, lat = F.col("lon"), F.col("lat")
+    return lon.isNotNull() & lat.isNotNull() & ~F.isnan(lon) & ~F.isnan(lat) & lon.between(-180, 180) & lat.between(-90, 90)
+
+
 def invalid_reason() -> Column:
     """Why a record is invalid, or null when it is valid: checked in this order."""
-    street, number, lon, lat = F.col("street"), F.col("number"), F.col("lon"), F.col("lat")
-    return (
-        F.when(street.isNull() | (street == ""), F.lit("no_street"))
-        .when(number.isNull() | (number == ""), F.lit("no_number"))
-        .when(
-            lon.isNull() | lat.isNull() | (lon < -180) | (lon > 180) | (lat < -90) | (lat > 90) | F.isnan(lon) | F.isnan(lat),
-            F.lit("bad_position"),
-        )
-    )
+    return F.when(is_blank("street"), "no_street").when(is_blank("number"), "no_number").when(~has_position(), "bad_position")
 
 
 def one_row_per_record(points: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from streetwise import schemas
 from streetwise.session import commit_attempt, committed_path
+from streetwise.sources.csv_feeds import READ_OPTIONS, WRITE_OPTIONS
 
 GAZETTEER_JSON = "key string, alt map<string,string>, h map<string,array<double>>"
 ALT_FIELDS = ("name", "name_ru", "name_en", "old_name", "district")
@@ -56,21 +57,11 @@ def read_gazetteer(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(GAZETTEER_JSON).json(path)
 
 
-# Outer spaces are part of a value: names that differ in them are different streets.
-CSV_OPTIONS = {
-    "header": "true",
-    "encoding": "UTF-8",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
-
 def write_csv(df: DataFrame, out_dir: str, order: list[str] | None = None) -> str:
     """Write a headed UTF-8 CSV table (quoted where needed, nulls empty) and publish it."""
     data = df.orderBy(*order) if order else df
     return _publish(
-        lambda p: data.write.options(**CSV_OPTIONS).csv(p),
+        lambda p: data.write.options(**WRITE_OPTIONS).csv(p),
         df.sparkSession,
         out_dir,
     )
@@ -80,16 +71,7 @@ def read_csv(spark: SparkSession, out_dir: str, schema) -> DataFrame:
     path = committed_path(spark, out_dir)
     if path is None:
         raise FileNotFoundError(f"no table published at {out_dir}")
-    return (
-        spark.read.schema(schema)
-        .option("header", "true")
-        .option("encoding", "UTF-8")
-        .option("escape", '"')
-        .option("multiLine", "true")
-        .csv(path)
-    )
-
-
+    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
 
 
 def export_csv_tables(renames: DataFrame, renamed: DataFrame, catalog: DataFrame, out_dir: str) -> DataFrame:

@@ -53,5 +53,4 @@ def test_csv_export_round_trip(spark, out_dir):
     assert counts == {"renames": 2, "renamed": 1, "street_catalog": 1}
     back = sorted(export.read_csv(spark, f"{out_dir}/renames", schemas.RENAMES).collect(), key=lambda r: r.name)
     assert tuple(back[1]) == ("Д, район", "Стара \"вул\"", "Нова\nвулиця")
-    # Spark's CSV reader cannot tell a quoted empty string from an empty field
-    assert tuple(back[0]) == (None, None, "x")
+    assert tuple(back[0]) == (None, "", "x")
