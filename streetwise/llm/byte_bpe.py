@@ -13,6 +13,7 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,7 @@ import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 # How texts are split before merging, as the rank files expect it.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -102,9 +103,9 @@ def encode_corpus(docs: DataFrame, ranks: str, block_tokens: int = 3_000_000) ->
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, _, _, _, words in _blocks(batches, block_tokens):
-            listed = [w.encode("utf-8", "replace") for w in words]
-            for at in range(0, len(listed), 50_000):
-                some = listed[at : at + 50_000]
+            listed = iter(words)
+            for at in range(0, len(words), 50_000):
+                some = [w.encode("utf-8", "replace") for w in islice(listed, 50_000)]
                 yield pa.record_batch(
                     [pa.array(np.full(len(some), number)), pa.array(np.arange(at, at + len(some), dtype=np.int32)), pa.array(some, pa.binary())],
                     names=["block", "code", "word"],
@@ -159,14 +160,16 @@ def encode_corpus(docs: DataFrame, ranks: str, block_tokens: int = 3_000_000) ->
 def decode_corpus(encoded: DataFrame, ranks: str) -> DataFrame:
     """``encoded`` (doc_id, ids) with ``text_bytes``, the bytes that the ids stand for."""
 
-    @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = sorted(read_ranks(ranks), key=read_ranks(ranks).__getitem__)
         flat = np.frombuffer(b"".join(tokens), np.uint8)
         lengths = np.array([len(t) for t in tokens])
         starts = np.cumsum(lengths) - lengths
-        for series in batches:
-            ids = [np.frombuffer(i, "<u4") for i in series]
-            yield pd.Series([lay_out(flat, starts[i], lengths[i]).tobytes() for i in ids], dtype=object)
-
-    return encoded.withColumn("text_bytes", decode("ids"))
+        for batch in batches:
+            for at in range(0, batch.num_rows, 200):  # few texts at a time are held decoded
+                piece = batch.slice(at, 200)
+                ids = (np.frombuffer(i.as_buffer(), "<u4") for i in piece.column("ids"))
+                texts = pa.array([lay_out(flat, starts[i], lengths[i]).tobytes() for i in ids], pa.binary())
+                yield pa.record_batch([*piece.columns, texts], names=[*piece.schema.names, "text_bytes"])
+
+    return encoded.mapInArrow(decode, StructType([*encoded.schema, StructField("text_bytes", BinaryType())]))
