@@ -85,6 +85,8 @@ def slice_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     to agree by chance.  Should a set have too few slices that are not empty, it is sliced anew in
     another way, until there are enough; the similar set that is content earlier finds it there.
     """
+    if 100 * len(shingles) < percent * (len(shingles) + 1):
+        return np.zeros(0, np.uint64)  # one shingle more or less is too much: only an equal set is similar
     keys = []
     for high, differ in size_classes(len(shingles), percent):
         slices, filled, way = differ + 2 + differ // 6, 0, 0
@@ -268,7 +270,8 @@ def similar_groups(docs: DataFrame, words_each: int = 5, percent: int = 80) -> D
         .distinct()
     )
     first = sliced.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(met, "node")
-    texts = docs.select("doc_id", "text").join(first, "doc_id").dropDuplicates(["node"])
+    # With doc_id among the keys, repeated rows go without another shuffle of the texts.
+    texts = docs.select("doc_id", "text").join(first, "doc_id").dropDuplicates(["doc_id", "node"])
     sets = staged(node_sets(texts, words_each), "shingle-sets")
 
     rare = staged(rare_shingles(sets, percent), "rare-shingles")
