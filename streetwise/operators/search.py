@@ -129,6 +129,17 @@ def token_pairs(requests: DataFrame, index: DataFrame) -> DataFrame:
     return fuzzy_pairs(request_tokens(one_per_request(requests)), index.select(F.col("token").alias("t")))
 
 
+def frequent_profiles(idx_hot: DataFrame, k: int) -> DataFrame:
+    """``profile``, ``t``, ``weight`` of each distinct set of frequent tokens that keys hold, with its first ``k`` keys.
+
+    Keys of one profile score alike by frequent tokens, and ties go by key, so no other key
+    of it can be among the ``k`` best.  There are few profiles, however many keys.
+    """
+    held = idx_hot.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("t", "weight"))).alias("held"))
+    first = _rank(held, ["held"], [F.asc("key")], k, "r").groupBy("held").agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    return first.select(F.col("keys")[0].alias("profile"), "keys", F.explode("held").alias("h")).select("profile", "keys", "h.t", "h.weight")
+
+
 def candidate_positions(
     requests: DataFrame,
     index: DataFrame,
@@ -136,17 +147,21 @@ def candidate_positions(
     hot_keys: int = DEFAULT_HOT_KEYS,
     pairs: DataFrame | None = None,
 ) -> DataFrame:
-    """Best match per (query_id, key, pos) for every candidate key of every request.
+    """Best match per (query_id, key, pos) for every candidate key of every request."""
+    if pairs is None:
+        pairs = token_pairs(requests, index)
+    return token_candidates(request_tokens(one_per_request(requests)), index, pairs, k, hot_keys)
+
+
+def token_candidates(qt: DataFrame, index: DataFrame, pairs: DataFrame, k: int, hot_keys: int) -> DataFrame:
+    """Best match per (query_id, key, pos) for the candidate keys of tokens ``qt`` (query_id, pos, q).
 
     Ordinary tokens contribute through a plain join from request tokens to
     their postings.  Frequent tokens are joined the other way round: from the
     candidate keys to their frequent postings and then to the request's
     frequent token matches, so they never fan a request out to the whole
-    gazetteer.
+    gazetteer.  The ``k`` best keys are always among the candidates.
     """
-    qt = request_tokens(one_per_request(requests))
-    if pairs is None:
-        pairs = token_pairs(requests, index)
     hot = (
         index.groupBy("token")
         .agg(F.countDistinct("key").alias("keys"))
@@ -173,11 +188,12 @@ def candidate_positions(
     elems = sig.select("sig").distinct().select("sig", F.posexplode("sig").alias("i", "q"))
     contrib = (
         elems.join(pairs.join(hot, "t", "left_semi"), "q")
-        .join(idx_hot, "t")
-        .groupBy("sig", "i", "key")
-        .agg(F.max(F.col("weight") * F.col("unit")).alias("s"), F.max((F.col("d") == 0).cast("int")).alias("e"))
-        .groupBy("sig", "key")
-        .agg(F.sum("s").alias("score"), F.sum("e").alias("exact_hits"))
+        .join(frequent_profiles(idx_hot, k), "t")
+        .groupBy("sig", "i", "profile")
+        .agg(F.max(F.col("weight") * F.col("unit")).alias("s"), F.max((F.col("d") == 0).cast("int")).alias("e"), F.first("keys").alias("keys"))
+        .groupBy("sig", "profile")
+        .agg(F.sum("s").alias("score"), F.sum("e").alias("exact_hits"), F.first("keys").alias("keys"))
+        .withColumn("key", F.explode("keys"))
     )
     top_hot = _rank(contrib, ["sig"], [F.desc("score"), F.desc("exact_hits"), F.asc("key")], k, "r")
     cand_hot = sig.join(top_hot.select("sig", "key"), "sig").select("query_id", "key")
@@ -323,17 +339,13 @@ def batch_geocode(classified: DataFrame, house_hits: DataFrame, anchors: DataFra
 # Other search modes
 
 
-def search_token_votes(requests: DataFrame, index: DataFrame, size: int = 10, step: float = 0.1) -> DataFrame:
+def search_token_votes(requests: DataFrame, index: DataFrame, size: int = 10, step: float = 0.1, hot_keys: int = DEFAULT_HOT_KEYS) -> DataFrame:
     """Each token searched alone; hit ``j < size`` earns ``1 - j * step``; summed per key."""
     qt = request_tokens(one_per_request(requests))
-    pairs = fuzzy_pairs(qt, index.select(F.col("token").alias("t")))
-    per = (
-        pairs.join(index.withColumnRenamed("token", "t"), "t")
-        .groupBy("q", "key")
-        .agg(F.max(F.col("weight") * F.col("unit")).alias("score"), F.max((F.col("d") == 0).cast("int")).alias("e"))
-        .where(F.col("score") > 0)
-    )
-    top = _rank(per, ["q"], [F.desc("score"), F.desc("e"), F.asc("key")], size, "j")
+    alone = qt.select(F.col("q").alias("query_id"), F.lit(0).alias("pos"), "q").distinct()
+    found = token_candidates(alone, index, fuzzy_pairs(qt, index.select(F.col("token").alias("t"))), size, hot_keys)
+    per = found.where(F.col("best") > 0).select(F.col("query_id").alias("q"), "key", "best", "ex")
+    top = _rank(per, ["q"], [F.desc("best"), F.desc("ex"), F.asc("key")], size, "j")
     votes = qt.join(top.select("q", "key", (F.lit(1.0) - (F.col("j") - 1) * F.lit(step)).alias("v")), "q")
     return votes.groupBy("query_id", "key").agg(F.sum("v").alias("score"))
 

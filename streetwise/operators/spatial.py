@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streetwise.session import cut_lineage
 from streetwise.sources import osm
 
 DEFAULT_CELL_DEG = 0.01
@@ -70,7 +71,7 @@ def way_segments(ways: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def build_district_boundaries(
-    nodes: DataFrame, ways: DataFrame, relations: DataFrame, admin_level: str = "7"
+    nodes: DataFrame, ways: DataFrame, relations: DataFrame, admin_level: str = "7", keep=None
 ) -> tuple[DataFrame, DataFrame]:
     """Administrative boundary polygons of one level, and the rejected relations.
 
@@ -78,9 +79,8 @@ def build_district_boundaries(
     its member ways and their nodes exist and every node is the endpoint of an
     even number of its segments, i.e. its rings close.  Returns
     ``(polygons, rejected)``; rejected rows carry ``relation_id, name, reason``.
+    ``keep(frame)`` may store the assembled boundaries, which both results are read from.
     """
-    cur_nodes = osm.current_nodes(nodes.select("id", "lon", "lat", "version"))
-    cur_ways = osm.current_ways(ways.select("id", "nodes", "version"))
     rels = osm.current_relations(relations.select("id", "members", "tags", "version")).where(
         (F.try_element_at("tags", F.lit("boundary")) == "administrative")
         & (F.try_element_at("tags", F.lit("admin_level")) == admin_level)
@@ -95,10 +95,11 @@ def build_district_boundaries(
         "relation_id", F.posexplode("members").alias("mpos", "m")
     ).where(F.col("m.type") == "way").select("relation_id", "mpos", F.col("m.ref").alias("way_id"))
 
-    wanted_ways = cur_ways.join(members.select(F.col("way_id").alias("id")).distinct(), "id", "left_semi")
-    wanted_nodes = cur_nodes.join(
-        wanted_ways.select(F.explode("nodes").alias("id")).distinct(), "id", "left_semi"
-    )
+    # Only entities that the boundaries name are reduced to their current version.
+    way_ids = members.select(F.col("way_id").alias("id")).distinct()
+    wanted_ways = osm.current_ways(ways.select("id", "nodes", "version").join(way_ids, "id", "left_semi"))
+    node_ids = wanted_ways.select(F.explode("nodes").alias("id")).distinct()
+    wanted_nodes = osm.current_nodes(nodes.select("id", "lon", "lat", "version").join(node_ids, "id", "left_semi"))
     segs = way_segments(wanted_ways, wanted_nodes)
     # Counted over node lists, as a way with a single node has no segment that could miss it.
     absent = (
@@ -144,6 +145,7 @@ def build_district_boundaries(
             .when(F.col("edges").isNull(), F.lit("no_edges")),
         )
     )
+    judged = keep(judged) if keep else judged
     valid = judged.where(F.col("reason").isNull()).select(
         "relation_id", "name", "admin_level", "edges", "min_lon", "min_lat", "max_lon", "max_lat"
     )
@@ -216,16 +218,17 @@ def polygon_cells(polygons: DataFrame, id_cols: list[str], cell_deg: float = DEF
         .distinct()
         .withColumn("touched", F.lit(True))
     )
-    tagged = cells.join(edge_cells, [*id_cols, "cx", "cy"], "left").join(keyed, id_cols)
-    lo_y = F.col("cy") * F.lit(g) - F.lit(margin)
-    hi_y = (F.col("cy") + 1) * F.lit(g) + F.lit(margin)
-    lo_x = F.col("cx") * F.lit(g) - F.lit(margin)
-    band = F.filter(
-        "edges",
-        lambda e: (F.greatest(e["y1"], e["y2"]) >= lo_y)
-        & (F.least(e["y1"], e["y2"]) <= hi_y)
-        & (F.greatest(e["x1"], e["x2"]) >= lo_x),
+    # Edges by the rows of cells whose latitude band they reach into, with a small margin.
+    bands = (
+        keyed.select(*id_cols, F.explode("edges").alias("e"))
+        .select(*id_cols, "e", F.explode(F.sequence(_cell(F.least("e.y1", "e.y2") - F.lit(margin), g), _cell(F.greatest("e.y1", "e.y2") + F.lit(margin), g))).alias("cy"))
+        .groupBy(*id_cols, "cy")
+        .agg(F.collect_list("e").alias("edges"))
     )
+    tagged = cells.join(edge_cells, [*id_cols, "cx", "cy"], "left").join(bands, [*id_cols, "cy"], "left")
+    tagged = tagged.withColumn("edges", F.coalesce("edges", F.array().cast(tagged.schema["edges"].dataType)))
+    lo_x = F.col("cx") * F.lit(g) - F.lit(margin)
+    right = F.filter("edges", lambda e: F.greatest(e["x1"], e["x2"]) >= lo_x)
     center_x = (F.col("cx") + F.lit(0.5)) * F.lit(g)
     center_y = (F.col("cy") + F.lit(0.5)) * F.lit(g)
     out = tagged.select(
@@ -234,7 +237,7 @@ def polygon_cells(polygons: DataFrame, id_cols: list[str], cell_deg: float = DEF
         *id_cols,
         F.col("touched").isNull().alias("pure"),
         F.when(F.col("touched").isNull(), contains(F.col("edges"), center_x, center_y)).alias("center_in"),
-        F.when(F.col("touched").isNotNull(), band).alias("edges"),
+        F.when(F.col("touched").isNotNull(), right).alias("edges"),
     )
     return out.where(~F.col("pure") | F.col("center_in")).drop("center_in")
 
@@ -260,7 +263,7 @@ def point_in_polygon_join(
     ``broadcast_bytes``; otherwise both sides are shuffled on the cell and
     adaptive execution splits cells that hold very many points.
     """
-    cells = polygon_cells(polygons, id_cols, cell_deg)
+    cells = cut_lineage(polygon_cells(polygons, id_cols, cell_deg))  # measured first, then joined
     if _estimated_bytes(cells) <= broadcast_bytes:
         cells = F.broadcast(cells)
     g = float(cell_deg)

@@ -72,7 +72,9 @@ class Conflation:
 
     @cached_property
     def _boundaries(self):
-        return spatial.build_district_boundaries(self.src.osm_nodes, self.src.osm_ways, self.src.osm_relations)
+        return spatial.build_district_boundaries(
+            self.src.osm_nodes, self.src.osm_ways, self.src.osm_relations, keep=lambda judged: self._stage("boundaries", lambda: judged)
+        )
 
     @cached_property
     def districts(self) -> DataFrame:
@@ -109,7 +111,7 @@ class Conflation:
 
     @cached_property
     def streets(self) -> DataFrame:
-        return addr.street_keys(self.qualified)
+        return self._stage("streets", lambda: addr.street_keys(self.qualified))
 
     # -- matching ---------------------------------------------------------------
     def _keep_tier(self, tier, frame):

@@ -7,8 +7,6 @@ tables write them below the session's shared checkpoint folder.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from streetwise.operators import gazetteer as gz
 from streetwise.operators import click_model, houses, matching, names, osm_streets, quality, renames, search
 from streetwise.plans.conflation import Conflation
 from streetwise.plans.geocoding import Geocoding
-from streetwise.session import new_run_dir, shared_dir
+from streetwise.session import fingerprint, new_run_dir, shared_dir
 from streetwise.sources import export, osm
 from streetwise.sources.tables import Sources
 
@@ -26,12 +24,11 @@ _RUNS: dict = {}
 
 
 def conflation(spark: SparkSession, root: str) -> Conflation:
-    """The shared conflation run of ``root`` in this application."""
+    """The shared conflation run of ``root`` in this application; a new one when the input files have changed."""
     app = spark.sparkContext.applicationId
-    key = (app, root)
+    key = (app, fingerprint(spark, root))
     if key not in _RUNS:
-        digest = hashlib.sha1(root.encode("utf-8")).hexdigest()[:12]
-        _RUNS[key] = Conflation.over(spark, root, out_dir=f"{shared_dir(spark)}/conflation/{app}/{digest}")
+        _RUNS[key] = Conflation.over(spark, root, out_dir=f"{shared_dir(spark)}/conflation/{app}/{key[1][:12]}")
     return _RUNS[key]
 
 

@@ -9,6 +9,7 @@ uncommitted stage without deleting anything a previous run left behind.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import time
 import uuid
@@ -43,6 +44,16 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def fingerprint(spark: SparkSession, folder: str) -> str:
+    """A digest of the names, sizes and times of the files below ``folder``, which changes when they do."""
+    fs, hpath = _fs(spark, folder)
+    files, seen = fs.listFiles(hpath, True), []
+    while files.hasNext():
+        f = files.next()
+        seen.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(seen)).encode("utf-8")).hexdigest()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 def current(entities: DataFrame) -> DataFrame:
     """One row per ``id``: the row with the greatest ``version``."""
-    cols = entities.columns
-    latest = entities.groupBy("id").agg(F.max_by(F.struct(*cols), F.col("version")).alias("row"))
-    return latest.select("row.*")
+    rest = [c for c in entities.columns if c != "id"]
+    latest = entities.groupBy("id").agg(F.max_by(F.struct(*rest), F.col("version")).alias("row"))
+    # The grouping key itself stays, so filters and joins on it need no further shuffle.
+    return latest.select("id", "row.*").select(*entities.columns)
 
 
 def current_nodes(nodes: DataFrame) -> DataFrame:
