@@ -339,11 +339,12 @@ def batch_geocode(classified: DataFrame, house_hits: DataFrame, anchors: DataFra
 # Other search modes
 
 
-def search_token_votes(requests: DataFrame, index: DataFrame, size: int = 10, step: float = 0.1, hot_keys: int = DEFAULT_HOT_KEYS) -> DataFrame:
+def search_token_votes(requests: DataFrame, index: DataFrame, size: int = 10, step: float = 0.1, hot_keys: int = DEFAULT_HOT_KEYS, pairs: DataFrame | None = None) -> DataFrame:
     """Each token searched alone; hit ``j < size`` earns ``1 - j * step``; summed per key."""
+    pairs = token_pairs(requests, index) if pairs is None else pairs
     qt = request_tokens(one_per_request(requests))
     alone = qt.select(F.col("q").alias("query_id"), F.lit(0).alias("pos"), "q").distinct()
-    found = token_candidates(alone, index, fuzzy_pairs(qt, index.select(F.col("token").alias("t"))), size, hot_keys)
+    found = token_candidates(alone, index, pairs, size, hot_keys)
     per = found.where(F.col("best") > 0).select(F.col("query_id").alias("q"), "key", "best", "ex")
     top = _rank(per, ["q"], [F.desc("best"), F.desc("ex"), F.asc("key")], size, "j")
     votes = qt.join(top.select("q", "key", (F.lit(1.0) - (F.col("j") - 1) * F.lit(step)).alias("v")), "q")

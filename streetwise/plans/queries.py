@@ -350,7 +350,7 @@ def search_substring(spark, root):
 
 def search_token_votes(spark, root):
     g = geocoding(spark, root)
-    return search.search_token_votes(g.requests, g.index)
+    return search.search_token_votes(g.requests, g.index, pairs=g.pairs)
 
 
 def search_prefix(spark, root):
