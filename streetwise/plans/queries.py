@@ -389,7 +389,7 @@ def geocode_label_rank(spark, root):
 # -- incremental ------------------------------------------------------------------
 
 
-def incremental_address_upsert(spark, root, days_per_step: int = 120):
+def incremental_address_upsert(spark, root, days_per_step: int = 366):
     from streetwise.plans.incremental import upsert_daily
 
     return upsert_daily(spark, _src(spark, root).address_points, new_run_dir(spark, "address_upsert"), days_per_step)

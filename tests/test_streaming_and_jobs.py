@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from streetwise import schemas
 from streetwise.plans import jobs
-from streetwise.plans.incremental import upsert_daily
+from streetwise.plans.incremental import address_table, arrival_days, committed_days, upsert_daily
 from streetwise.session import committed_table
 from streetwise.sources import export
 from streetwise.sources.addresses import valid_addresses
@@ -68,6 +68,19 @@ def test_upsert_is_restartable_and_equals_batch(spark, data_dir, out_dir):
     assert sorted(map(tuple, again.collect())) == expected
 
 
+def test_table_is_right_after_each_day_and_ignores_uncommitted_rows(spark, data_dir, out_dir):
+    pts = read_input(spark, f"{data_dir}/sf0.001", "address_points")
+    upsert_daily(spark, pts.where(F.col("loaded_at") < F.lit("2026-04-01")), out_dir, days_per_step=400)
+    # Rows that a stopped run wrote without committing their day.
+    pts.limit(5).withColumn("day", F.lit("2026-03-01").cast("date")).write.partitionBy("day").parquet(f"{out_dir}/valid/attempt-stopped")
+    upsert_daily(spark, pts, out_dir, days_per_step=400)
+    days = list(committed_days(spark, out_dir))
+    assert days == arrival_days(pts)
+    for day in (days[0], days[len(days) // 3], days[-2]):
+        expected = valid_addresses(pts.where(F.to_date("loaded_at") <= F.lit(day)))
+        assert sorted(map(tuple, address_table(spark, out_dir, day).collect())) == sorted(map(tuple, expected.collect()))
+
+
 def test_two_stage_job_resumes_and_matches_one_run(spark, data_dir, out_dir):
     root = f"{data_dir}/sf0.001"
     jobs.prepare_tables(spark, root, out_dir)
