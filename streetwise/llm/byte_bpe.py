@@ -102,7 +102,8 @@ def encode_corpus(docs: DataFrame, ranks: str, block_tokens: int = 3_000_000) ->
     docs = docs.select("doc_id", "text")
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, _, _, _, words in _blocks(batches, block_tokens):
+        for number, _, _, codes, words in _blocks(batches, block_tokens):
+            codes.clear()
             listed = iter(words)
             for at in range(0, len(words), 50_000):
                 some = [w.encode("utf-8", "replace") for w in islice(listed, 50_000)]
@@ -110,6 +111,7 @@ def encode_corpus(docs: DataFrame, ranks: str, block_tokens: int = 3_000_000) ->
                     [pa.array(np.full(len(some), number)), pa.array(np.arange(at, at + len(some), dtype=np.int32)), pa.array(some, pa.binary())],
                     names=["block", "code", "word"],
                 )
+            words.clear()  # else they would be held while the next block is gathered
 
     def encode_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = _encoding(ranks).encode_ordinary
@@ -131,6 +133,8 @@ def encode_corpus(docs: DataFrame, ranks: str, block_tokens: int = 3_000_000) ->
         for number, ids, counts, codes, words in _blocks(batches, block_tokens):
             packed = pack(np.concatenate(codes))
             columns = [pa.array([number]), pa.array([len(words)]), pa.array([ids], pa.list_(pa.int64())), pa.array([counts], pa.list_(pa.int32())), pa.array([packed])]
+            codes.clear()
+            words.clear()
             yield pa.record_batch(columns, names=["block", "n_words", "doc_ids", "counts", "codes"])
 
     def put_together(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
