@@ -62,18 +62,22 @@ def shingle_set(text: str | None, words_each: int, hashes: WordHashes) -> np.nda
     return np.unique(mixed)
 
 
-def size_classes(n: int, percent: int) -> Iterator[tuple[int, int]]:
-    """(upper end, most differing shingles) of the size classes in which a set of ``n`` shingles meets similar ones.
+def size_classes(n: int, percent: int) -> Iterator[tuple[int, int, int]]:
+    """(upper end, slices, most differing shingles) of the size classes in which a set of ``n`` shingles meets similar ones.
 
-    A set belongs to its own class, and to the next one if that holds sets similar to it.
+    A set belongs to its own class, and to the next one if that holds sets similar to it.  The slices are
+    more than any two similar sets of the class can differ in; the last number is how many shingles this
+    set and a similar one can differ in at most.
     """
     low = 1
     while low <= n or 100 * n >= percent * low:
         high = low + max(low // 2, 6)
         if n < high:
-            differ = (100 - percent) * 2 * (high - 1) // (100 + percent)
+            most = (100 - percent) * 2 * (high - 1) // (100 + percent)
+            partner = min(high - 1, 100 * n // percent)
+            differ = (100 - percent) * (n + partner) // (100 + percent)
             if differ:
-                yield high, differ
+                yield high, most + 2 + most // 6, differ
         low = high
 
 
@@ -88,8 +92,8 @@ def slice_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     if 100 * len(shingles) < percent * (len(shingles) + 1):
         return np.zeros(0, np.uint64)  # one shingle more or less is too much: only an equal set is similar
     keys = []
-    for high, differ in size_classes(len(shingles), percent):
-        slices, filled, way = differ + 2 + differ // 6, 0, 0
+    for high, slices, differ in size_classes(len(shingles), percent):
+        filled, way = 0, 0
         while filled <= differ and way < 64:
             salt = np.uint64(high * 64 + way)
             drawn = _mix(shingles ^ _mix(np.array([salt])))
@@ -104,28 +108,45 @@ def slice_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
-def sliced_documents(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``node`` (a hash of the whole set) and the keys of its slices."""
+def _node(shingles: np.ndarray) -> int:
+    return xxhash.xxh3_64_intdigest(shingles.tobytes())
+
+
+def document_nodes(docs: DataFrame, words_each: int) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``node``, a hash of the whole set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            sizes, nodes = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.uint64)
+            for i, text in enumerate(batch.column("text")):
+                shingles = shingle_set(text.as_py(), words_each, hashes)
+                sizes[i], nodes[i] = len(shingles), _node(shingles)
+            yield pa.record_batch(
+                [batch.column("doc_id"), pa.array(sizes), pa.array(nodes.view(np.int64))], names=["doc_id", "n_shingles", "node"]
+            )
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, n_shingles bigint, node bigint")
+
+
+def node_slices(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
+    """``node`` and ``slice``, one row for each slice key of each document.
+
+    They go straight into a shuffle: hashes do not compress, so reading the texts again is cheaper than storing them.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                piece = batch.slice(at, 1000)
-                sets = [shingle_set(t, words_each, hashes) for t in piece.column("text").to_pylist()]
+            for at in range(0, batch.num_rows, 500):
+                sets = [shingle_set(t, words_each, hashes) for t in batch.column("text").slice(at, 500).to_pylist()]
                 keys = [slice_keys(s, percent) for s in sets]
-                offsets = np.cumsum([0] + [len(k) for k in keys]).astype(np.int32)
+                nodes = np.repeat(np.array([_node(s) for s in sets], np.uint64), [len(k) for k in keys])
                 yield pa.record_batch(
-                    [
-                        piece.column("doc_id"),
-                        pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array(np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys).view(np.int64))),
-                    ],
-                    names=["doc_id", "n_shingles", "node", "slices"],
+                    [pa.array(nodes.view(np.int64)), pa.array(np.concatenate(keys).view(np.int64))], names=["node", "slice"]
                 )
 
-    return docs.mapInArrow(run, "doc_id bigint, n_shingles bigint, node bigint, slices array<bigint>")
+    return docs.select("text").mapInArrow(run, "node bigint, slice bigint")
 
 
 def node_sets(docs: DataFrame, words_each: int) -> DataFrame:
@@ -233,7 +254,8 @@ def open_groups(probes: DataFrame, members: DataFrame, sets: DataFrame, percent:
             links = []
 
     return (
-        rows.join(sets, "node")
+        staged(rows, "asked-groups")  # of a known size, so the sets stay where they are if it is small
+        .join(sets, "node")
         .select("group", "part", "asks", "node", "shingles")
         .repartition("group", "part")
         .sortWithinPartitions("group", "part", "asks", "node")
@@ -260,8 +282,8 @@ def similar_groups(docs: DataFrame, words_each: int = 5, percent: int = 80) -> D
     of ``words_each``-word shingles have a Jaccard similarity of ``percent`` or more.  Words are separated
     by ASCII white space, and A to Z count as lower case.  A document without words is linked with nothing.
     """
-    sliced = staged(sliced_documents(docs.select("doc_id", "text"), words_each, percent), "shingle-slices")
-    keyed = sliced.select("node", F.explode("slices").alias("slice"))
+    known = staged(document_nodes(docs, words_each), "shingle-nodes")
+    keyed = node_slices(docs, words_each, percent)
     together = W.partitionBy("slice")  # one shuffle, where a join with the shared slices would take two
     met = (
         keyed.select("node", F.min("node").over(together).alias("least"), F.max("node").over(together).alias("most"))
@@ -269,7 +291,8 @@ def similar_groups(docs: DataFrame, words_each: int = 5, percent: int = 80) -> D
         .select("node")
         .distinct()
     )
-    first = sliced.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(met, "node")
+    # Once written, its size is known, and Spark sends it to all tasks instead of shuffling the texts where it is small.
+    first = staged(known.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(met, "node"), "shingle-first")
     # With doc_id among the keys, repeated rows go without another shuffle of the texts.
     texts = docs.select("doc_id", "text").join(first, "doc_id").dropDuplicates(["doc_id", "node"])
     sets = staged(node_sets(texts, words_each), "shingle-sets")
@@ -304,7 +327,7 @@ def similar_groups(docs: DataFrame, words_each: int = 5, percent: int = 80) -> D
     more = staged(open_groups(probes, grouped, sets, percent), "links")
     groups = _roots(wanted, links.unionByName(more))
 
-    named = sliced.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
+    named = known.join(groups, "node", "left")
     named = named.withColumn("group", F.coalesce("group", "node"))
     least = named.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return named.join(least, "group", "left").select(

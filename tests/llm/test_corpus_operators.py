@@ -38,6 +38,18 @@ def test_similar_groups_equal_comparing_all_pairs(spark):
     assert shingle_join.similar_groups(docs.limit(0)).count() == 0
 
 
+def test_similar_sets_share_a_slice():
+    draw = np.random.default_rng(2)
+    for percent in (80, 85):
+        for n in [*range(1, 90), *range(90, 900, 37)]:
+            a = draw.integers(0, 2**63, n).astype(np.uint64)
+            lost = draw.integers(0, n * (100 - percent) // 100 + 1)
+            new = max(0, (100 * (n - lost)) // percent - n)  # as many more as the similarity allows
+            b = np.concatenate([a[lost:], draw.integers(0, 2**63, new).astype(np.uint64)])
+            keys = [set(shingle_join.slice_keys(np.unique(s), percent).tolist()) for s in (a, b)]
+            assert keys[0] & keys[1] or len(a) == len(b) == n - lost, (percent, n, lost, new)
+
+
 def test_neighbours_find_most_of_the_nearest(spark):
     draw = np.random.default_rng(1)
     vectors = draw.normal(size=(1500, 16)).astype("float32")
