@@ -17,7 +17,8 @@ import numpy as np
 class _Fragments:
     """A nondeterministic automaton under construction: byte-set edges and free moves between states."""
 
-    def __init__(self) -> None:
+    def __init__(self, backwards: bool) -> None:
+        self.backwards = backwards
         self.edges: list[list[tuple[frozenset[int], int]]] = []
         self.free: list[list[int]] = []
 
@@ -28,7 +29,7 @@ class _Fragments:
 
     def add(self, items, at: int, any_case: bool) -> int:
         """Append the parsed ``items`` after state ``at`` and return the state they end in."""
-        for op, value in items:
+        for op, value in reversed(list(items)) if self.backwards else items:
             if op is sre.MAX_REPEAT:
                 least, most, inner = value
                 for _ in range(least):
@@ -93,12 +94,13 @@ class Automaton:
     resets: bytes
 
 
-def compile_rules(patterns: list[str], anywhere: bool) -> Automaton:
+def compile_rules(patterns: list[str], anywhere: bool, backwards: bool = False) -> Automaton:
     """The minimal automaton of all ``patterns``; with ``anywhere`` a match may begin at any byte.
 
     Otherwise a match begins at the first byte, and state 1 is the one from which none can follow.
+    With ``backwards`` the automaton reads bytes from last to first, so it ends matches where they begin.
     """
-    nfa = _Fragments()
+    nfa = _Fragments(backwards)
     start = nfa.state()
     ends = {}
     for rule, pattern in enumerate(patterns):

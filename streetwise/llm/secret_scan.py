@@ -2,8 +2,9 @@
 
 The rules' expressions are compiled into one deterministic automaton, which reads the
 bytes of a text once.  Where it reports the end of a match, the surrounding stretch up to
-the nearest bytes that no rule can cross is searched with the rule's own automaton for the
-exact spans: leftmost, longest and not overlapping within a rule.
+the nearest bytes that no rule can cross is read once more from its end, by an automaton of
+the reversed rule that tells where matches begin.  From there the rule's own automaton finds
+the exact spans: leftmost, longest and not overlapping within a rule.
 """
 
 from __future__ import annotations
@@ -63,6 +64,7 @@ class SecretScanner:
         everywhere = compile_rules([r.pattern for r in rules], anywhere=True)
         self.resets = frozenset(everywhere.resets)
         self.single = [compile_rules([r.pattern], anywhere=False) for r in rules]
+        self.backwards = [_linked(compile_rules([r.pattern], anywhere=True, backwards=True)) for r in rules]
         self.before = [compile_rules([r.value_after], anywhere=False) if r.value_after else None for r in rules]
         self.table = _linked(everywhere)
 
@@ -85,25 +87,32 @@ class SecretScanner:
         for end in ends:
             if end < done:
                 continue
-            start = end
-            while start > done and data[start - 1] not in self.resets:
-                start -= 1
-            while start <= end:
-                stop = _longest(self.single[rule], data, start)
-                if stop is None:
-                    start += 1
-                    continue
-                before = self.before[rule]
+            first, done = end, end + 1
+            while first and data[first - 1] not in self.resets:
+                first -= 1
+            while done < len(data) and data[done] not in self.resets:
+                done += 1
+            yield from self._matches(data, rule, first, done)
+
+    def _matches(self, data: bytes, rule: int, first: int, last: int) -> Iterator[tuple[int, int]]:
+        """Spans of ``rule`` in a stretch that no match leaves."""
+        row, starts = self.backwards[rule][0], []
+        for at in range(last - 1, first - 1, -1):
+            row = row[data[at]]
+            if row[256]:
+                starts.append(at)
+        free, before = first, self.before[rule]
+        for start in reversed(starts):
+            if start >= free:
+                free = _longest(self.single[rule], data, start)
                 value = start if before is None else _longest(before, data, start)
-                if stop - value >= self.rules[rule].shortest:
-                    yield start, stop
-                start = stop
-            done = max(start, end + 1)
+                if free - value >= self.rules[rule].shortest:
+                    yield start, free
 
 
-def _longest(automaton: Automaton, data: bytes, start: int) -> int | None:
-    """End of the longest match that begins at ``start``."""
-    state, end = 0, None
+def _longest(automaton: Automaton, data: bytes, start: int) -> int:
+    """End of the longest match that begins at ``start``, where one does."""
+    state, end = 0, start
     for at in range(start, len(data)):
         state = automaton.next[state][data[at]]
         if state == 1:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -45,6 +46,15 @@ def test_secret_spans_equal_regular_expressions(spark):
         assert [s for s in scan.spans(text) if s[2] < 3] == wanted, text
 
 
+def test_secrets_of_a_long_text_without_breaks():
+    # Made up: a million characters that each could begin a token, and one real one at their end.
+    text = "eyJ" * 350_000 + ".payload.signature" + " AKIA" * 1000 + "deadbeef" * 50_000
+    began = time.process_time()
+    spans = secret_scan.scanner(secret_scan.RULES).spans(text)
+    assert [(a, b) for a, b, _ in spans] == [(0, 1_050_018), (1_055_018, 1_455_018)]
+    assert time.process_time() - began < 20
+
+
 def test_redaction_leaves_no_secret_and_other_text_alone(spark, odd_docs):
     row = (1, "my password = hunter2hunter2 and more", None, None, None)  # made up
     masked = secret_scan.redact(spark.createDataFrame([row], SCHEMA)).first()
