@@ -58,9 +58,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, s
                 )
                 start += int(offsets[-1])
 
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    pieces = texts.rdd.getNumPartitions()  # of the input, so that ranges do not grow with it
+    many = pieces > int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-        .repartitionByRange("doc_id")
+        (texts.repartitionByRange(pieces, "doc_id") if many else texts.repartitionByRange("doc_id"))
         .sortWithinPartitions("doc_id", "text")
         .mapInArrow(encode, FILE_SCHEMA)
         .write.option("orc.bloom.filter.columns", "doc_id")
@@ -73,13 +75,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, s
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Documents of the files below ``path`` with ``start``, the ids of all documents before each one.
 
-    Only one row per file range is summed up to find where each range starts.
+    Only one row per file range is summed up to find where each range starts.  These few rows
+    go to every task, so the ids themselves are not shuffled.
     """
     files = spark.read.schema(FILE_SCHEMA).orc(path)
     sizes = files.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     before = W.orderBy("part").rowsBetween(W.unboundedPreceding, -1)
     bases = sizes.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base"))
-    return files.join(bases, "part").select("doc_id", (F.col("base") + F.col("part_start")).alias("start"), "n_tokens", "ids")
+    return files.join(F.broadcast(bases), "part").select("doc_id", (F.col("base") + F.col("part_start")).alias("start"), "n_tokens", "ids")
 
 
 def token_digests(tokens: DataFrame) -> DataFrame:
