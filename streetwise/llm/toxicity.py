@@ -261,15 +261,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 4_000) -
     return model
 
 
-def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with ``toxicity``, the probability that the text is toxic; a null or empty text gets the constant's."""
+def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
+    """``docs`` with column ``name``, the probability that the text is toxic; a null or empty text gets the constant's."""
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series(1 / (1 + np.exp(-np.clip(document_features(texts, model) @ model.weights, -30, 30))))
 
-    return docs.withColumn("toxicity", score("text"))
+    return docs.withColumn(name, score("text"))
 
 
 def is_held_out(doc_id: Column) -> Column:

@@ -171,8 +171,8 @@ def fit_quality(docs: DataFrame, sample_rows: int = 8_000) -> QualityModel:
     return QualityModel(fit_linear(x, probability_good(digits(sample["votes"]), share, p)), share, p)
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``docs`` with ``quality``, the probability that its text is good. A null or empty text has its own feature."""
+def score_quality(docs: DataFrame, model: QualityModel, name: str = "quality") -> DataFrame:
+    """``docs`` with column ``name``, the probability that its text is good. A null or empty text has its own feature."""
     weights, constant = model.weights[:-1].astype(np.float32), float(model.weights[-1])
 
     @F.pandas_udf("double")
@@ -182,4 +182,4 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
             raw = np.array([describe(t, marks)[0] @ weights for t in texts], float) + constant
             yield pd.Series(1 / (1 + np.exp(-np.clip(raw, -30, 30))))
 
-    return docs.withColumn("quality", score("text"))
+    return docs.withColumn(name, score("text"))
