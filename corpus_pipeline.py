@@ -1,7 +1,9 @@
 """The corpus pipeline: from raw documents to packed training sequences.
 
 Each stage reads what the stage before it kept.  All but the last return documents
-with the columns they came with.
+with the columns they came with, whatever these are called.  Null and empty texts count as
+documents without words: they stay unless the quality scorer rejects them, are no copies of
+each other, and are packed as an end mark alone.  Empty tables give empty results.
 """
 
 from __future__ import annotations
@@ -17,15 +19,25 @@ TOXIC_FROM = 0.3
 GOOD_FROM = 0.5
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity models, fitted on the labelled ones, do not call toxic."""
     model = toxicity.fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.with_toxicity(docs, model).where(F.col("toxicity") < TOXIC_FROM).select(docs.columns)
+    score = unused(docs, "toxicity")
+    return toxicity.with_toxicity(docs, model, score).where(F.col(score) < TOXIC_FROM).select(docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the scorer trained on weak labels calls good."""
-    return weak_labels.score_quality(docs, weak_labels.fit_quality(docs)).where(F.col("quality") >= GOOD_FROM).select(docs.columns)
+    score = unused(docs, "quality")
+    return weak_labels.score_quality(docs, weak_labels.fit_quality(docs), score).where(F.col(score) >= GOOD_FROM).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +48,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with a mark in place of each secret and ``n_chars`` counted anew where the text changed."""
-    masked = secret_scan.redact(docs.withColumn("text_before", F.col("text")))
-    length = F.when(F.col("text") != F.col("text_before"), F.length("text")).otherwise(F.col("n_chars"))
+    before = unused(docs, "text_before")
+    masked = secret_scan.redact(docs.withColumn(before, F.col("text")))
+    length = F.when(F.col("text") != F.col(before), F.length("text")).otherwise(F.col("n_chars"))
     return masked.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
