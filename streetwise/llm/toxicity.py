@@ -1,11 +1,15 @@
-"""Toxicity scores from expressions that tell toxic from ordinary documents, and from how words are spelled.
+"""Toxicity scores from class-conditional Kneser-Ney models of expressions and of how words are spelled.
 
-Words and pairs of neighbouring words are counted in all labelled documents.  Those whose
-share of toxic documents can hardly be chance carry a log likelihood ratio of their own.  Every other
-word is spelled out by two Kneser-Ney models, one fitted on toxic and one on ordinary
-documents: each predicts every letter of the word and its end from the four letters before.  What
-neither class has shown backs off to counts of shorter sequences in the words of all documents,
-labelled or not, so a spelling without evidence favours neither.
+Two models, one fitted on toxic and one on ordinary documents, share their backoff counts.  An
+expression is a word or a pair of neighbouring words: its discounted share among the class's own
+expressions is topped up by its share among those of both classes, so a rare one hardly speaks for
+either.  Words without such evidence of their own are spelled out: each letter and the end of the
+word are predicted from the four letters before, and what the class has not shown backs off to counts
+of shorter sequences in the words of all documents, labelled or not.
+
+All counts stay in tables.  What the texts are scored with are the log ratios of both models for those
+expressions and letters whose counts differ between the classes by more than chance.  The others hardly
+move a score and count as 0.
 
 The mean ratio of a document's words and those of its strongest ones are turned into a
 probability by a logistic curve fitted on labelled rows that were not counted.
@@ -21,6 +25,7 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from streetwise.llm.tables import staged
@@ -28,12 +33,13 @@ from streetwise.llm.tables import staged
 WORD = re.compile(r"[^\W\d_]+")
 DISCOUNT = 0.75
 STRONGEST = 3
+CLASSES = ("toxic", "ordinary")
 NO_EVIDENCE = -30.0  # log odds of every text while labelled rows do not show both classes
 BROADCAST_ROWS = 1_000_000  # labels up to this number go to the texts, which saves moving the texts
 BEYOND_CHANCE = 23.9  # likelihood-ratio statistic that chance exceeds once in a million
 LETTERS = 5  # of a window
 BITS = 12  # for a letter; the scripts beyond them share codes, which sequences of letters still tell apart
-_LETTER = np.uint64(BITS)
+SPELLING, WORDS, PAIRS = range(3)  # kinds of evidence
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -63,11 +69,6 @@ def pair_keys(keys: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(31))) * _MIX
 
 
-def last_letters(windows: np.ndarray, size: int) -> np.ndarray:
-    """The last ``size`` letters of each window."""
-    return windows & np.uint64((1 << BITS * size) - 1)
-
-
 def letter_windows(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Each letter and the end of each word with the four letters before it, and where each word's begin.
 
@@ -101,42 +102,13 @@ class Ratios:
 
 @dataclass
 class ToxicityModel:
-    """Log likelihood ratios of expressions, of letter windows, and of letters that never followed the four before."""
+    """Log likelihood ratios of expressions and of letters after the four before, and the weights of the curve."""
 
     expressions: Ratios
-    seen: Ratios
-    unseen: Ratios
+    letters: Ratios
     weights: np.ndarray
 
 
-def shared_backoff(windows: np.ndarray) -> np.ndarray:
-    """Kneser-Ney probability of the last letter of each distinct window after the ones before it but the first."""
-    levels = [np.unique(last_letters(windows, LETTERS - 1), return_counts=True)]
-    for size in range(LETTERS - 2, 0, -1):
-        levels.append(np.unique(last_letters(levels[-1][0], size), return_counts=True))
-    shorter, p = np.zeros(1, np.uint64), np.array([1 / len(levels[-1][0])])
-    for size, (keys, n) in enumerate(reversed(levels)):
-        _, context = np.unique(keys >> _LETTER, return_inverse=True)
-        total, kinds = np.bincount(context, n), np.bincount(context)
-        lower = p[np.searchsorted(shorter, last_letters(keys, size))]
-        shorter, p = keys, (n - DISCOUNT + DISCOUNT * kinds[context] * lower) / total[context]
-    return p[np.searchsorted(shorter, last_letters(windows, LETTERS - 1))]
-
-
-def spelling_ratios(windows: np.ndarray, by_class: list[np.ndarray]) -> tuple[Ratios, Ratios]:
-    """Both models as log ratios, from distinct windows and their toxic and ordinary counts."""
-    shared = shared_backoff(windows)
-    before, context = np.unique(windows >> _LETTER, return_inverse=True)
-    p, left = [], []
-    for n in by_class:
-        total, kinds = np.bincount(context, n, len(before)), np.bincount(context, n > 0, len(before))
-        # The share of probability that this class leaves to the shared counts.
-        left.append(np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0))
-        p.append(np.maximum(n - DISCOUNT, 0) / np.maximum(total, 1)[context] + left[-1][context] * shared)
-    counted = by_class[0] + by_class[1] > 0
-    return Ratios(windows[counted], np.log(p[0] / p[1])[counted]), Ratios(before, np.log(left[0] / left[1]))
-
-
 def document_features(texts: pd.Series, model: ToxicityModel) -> np.ndarray:
     """For each text a constant, the mean log ratio per word, and the ratios of the strongest words in falling order."""
     features = np.zeros((len(texts), 2 + STRONGEST))
@@ -145,8 +117,7 @@ def document_features(texts: pd.Series, model: ToxicityModel) -> np.ndarray:
     if not words:
         return features
     keys, (windows, starts) = word_keys(words), letter_windows(words)
-    ratio, there = model.seen.find(windows)
-    spelled = np.add.reduceat(np.where(there, ratio, model.unseen.find(windows >> _LETTER)[0]), starts)
+    spelled = np.add.reduceat(model.letters.find(windows)[0], starts)
     ratio, there = model.expressions.find(keys)
     alone = np.where(there, ratio, spelled)
     for row, at in zip(features, read):
@@ -172,7 +143,7 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.1, steps: int
 
 
 def count_evidence(docs: DataFrame) -> DataFrame:
-    """Toxic and ordinary counts of expressions and of ``letters`` windows, for ``docs`` (text, toxic 0, 1 or null).
+    """Toxic and ordinary counts of words, pairs and letter windows by ``kind``, for ``docs`` (text, toxic 0, 1 or null).
 
     An expression is a word or a pair of neighbours, and counts once a document; those of a single document
     are left out.  A window counts once for each word and document.  Windows of documents without a label
@@ -193,33 +164,85 @@ def count_evidence(docs: DataFrame) -> DataFrame:
             distinct, place = np.unique(windows, return_inverse=True)
             times = np.diff(starts, append=len(windows))
             n = [np.bincount(place, np.repeat(of_class, times)).astype(np.int64) for of_class in by_word]
-            yield pd.DataFrame({"key": distinct.view(np.int64), "letters": True, "toxic": n[1], "ordinary": n[0]})
+            yield pd.DataFrame({"key": distinct.view(np.int64), "kind": SPELLING, "toxic": n[1], "ordinary": n[0]})
             used = by_word.any(axis=0)
-            yield pd.DataFrame({"key": keys[used].view(np.int64), "letters": False, "toxic": by_word[1, used], "ordinary": by_word[0, used]})
+            yield pd.DataFrame({"key": keys[used].view(np.int64), "kind": WORDS, "toxic": by_word[1, used], "ordinary": by_word[0, used]})
             for toxic, pairs in enumerate(found):
                 if pairs:
                     pair, n = np.unique(np.concatenate(pairs), return_counts=True)
-                    yield pd.DataFrame({"key": pair.view(np.int64), "letters": False, "toxic": n * toxic, "ordinary": n * (1 - toxic)})
+                    yield pd.DataFrame({"key": pair.view(np.int64), "kind": PAIRS, "toxic": n * toxic, "ordinary": n * (1 - toxic)})
 
     return (
         docs.select("text", "toxic")
-        .mapInPandas(count, "key bigint, letters boolean, toxic bigint, ordinary bigint")
-        .groupBy("key", "letters")
+        .mapInPandas(count, "key bigint, kind int, toxic bigint, ordinary bigint")
+        .groupBy("key", "kind")
         .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-        .where("letters or toxic + ordinary > 1")
+        .where((F.col("kind") == SPELLING) | (F.col("toxic") + F.col("ordinary") > 1))
     )
 
 
-def telling_expressions(counts: DataFrame, toxic_docs: int, ordinary_docs: int) -> DataFrame:
-    """``key`` and log ``ratio`` of the expressions whose shares of both classes differ beyond chance."""
-    n, share = F.col("toxic") + F.col("ordinary"), toxic_docs / (toxic_docs + ordinary_docs)
+def discounted(count: Column, total: Column, kinds: Column, shorter: Column) -> Column:
+    """Kneser-Ney probability: what is taken off the counts of ``kinds`` events goes to all by their ``shorter`` one."""
+    left = F.when(total > 0, DISCOUNT * kinds / F.greatest(total, F.lit(1))).otherwise(1.0)
+    return F.greatest(count - DISCOUNT, F.lit(0.0)) / F.greatest(total, F.lit(1)) + left * shorter
+
+
+def telling_ratios(counts: DataFrame) -> DataFrame:
+    """``key`` and log ``ratio`` of both models, where the classes' counts differ beyond chance.
 
-    def surprise(count: str, expected: Column) -> Column:
-        return F.when(F.col(count) > 0, 2 * F.col(count) * F.log(F.col(count) / expected)).otherwise(0.0)
+    ``counts`` has key, ``shared``, the probability that both models back off to, and for toxic and ordinary
+    documents the count, and the total and number of kinds of all events that it competes with.
+    """
+    n, both = F.col("toxic") + F.col("ordinary"), F.col("toxic_total") + F.col("ordinary_total")
+
+    def surprise(c: str) -> Column:
+        return F.when(F.col(c) > 0, 2 * F.col(c) * F.log(F.col(c) * both / (n * F.col(f"{c}_total")))).otherwise(0.0)
+
+    def likelihood(c: str) -> Column:
+        return discounted(F.col(c), F.col(f"{c}_total"), F.col(f"{c}_kinds"), F.col("shared"))
+
+    telling = surprise("toxic") + surprise("ordinary") > BEYOND_CHANCE
+    return counts.where(telling).select("key", F.log(likelihood("toxic") / likelihood("ordinary")).alias("ratio"))
 
-    ratio = F.log((F.col("toxic") + 0.5) / (toxic_docs + 1)) - F.log((F.col("ordinary") + 0.5) / (ordinary_docs + 1))
-    telling = surprise("toxic", n * share) + surprise("ordinary", n * (1 - share)) > BEYOND_CHANCE
-    return counts.where("not letters").where(telling).select("key", ratio.alias("ratio"))
+
+def expression_ratios(counts: DataFrame) -> DataFrame:
+    """``telling_ratios`` of words and pairs; the models share how often each occurs in both classes."""
+    expressions = counts.where(F.col("kind") != SPELLING)
+    totals = expressions.groupBy("kind").agg(
+        *(F.sum(c).alias(f"{c}_total") for c in CLASSES), *(F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in CLASSES)
+    )
+    share = (F.col("toxic") + F.col("ordinary")) / (F.col("toxic_total") + F.col("ordinary_total"))
+    return telling_ratios(expressions.join(F.broadcast(totals), "kind").withColumn("shared", share))  # a row for each kind
+
+
+def last_letters(size: int) -> Column:
+    """The last ``size`` letters of a window."""
+    return F.col("key").bitwiseAND(F.lit((1 << BITS * size) - 1))
+
+
+def letter_ratios(counts: DataFrame) -> DataFrame:
+    """``telling_ratios`` of letters after the four before; the models share the counts of shorter sequences."""
+    windows = counts.where(F.col("kind") == SPELLING)
+    after_same = W.partitionBy(F.shiftright("key", BITS))  # at most a row for each letter
+    levels = [windows]
+    for size in range(LETTERS - 1, 0, -1):
+        levels.append(levels[-1].groupBy(last_letters(size).alias("key")).agg(F.count("*").alias("n")))
+    kinds, total = F.count("*").over(after_same), F.sum("n").over(after_same)
+    shorter = levels.pop().withColumn("shared", discounted(F.col("n"), total, kinds, 1 / kinds)).select("key", "shared")
+    for size in range(1, LETTERS):
+        longer = levels.pop().withColumn("end", last_letters(size))
+        longer = longer.join(shorter.withColumnRenamed("key", "end"), "end")
+        if levels:
+            shorter = longer.select("key", discounted(F.col("n"), total, kinds, F.col("shared")).alias("shared"))
+    return telling_ratios(
+        longer.select(
+            "key",
+            "shared",
+            *CLASSES,
+            *(F.sum(c).over(after_same).alias(f"{c}_total") for c in CLASSES),
+            *(F.count_if(F.col(c) > 0).over(after_same).alias(f"{c}_kinds") for c in CLASSES),
+        )
+    )
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 4_000) -> ToxicityModel:
@@ -233,18 +256,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 4_000) -
     known = labels.where("toxic in (0, 1)").select("doc_id", "toxic", share.alias("share"))
     counted, rest = known.where("share > 0").drop("share"), known.where("share = 0").drop("share")
     none = Ratios(np.zeros(0, np.uint64), np.zeros(0))
-    model = ToxicityModel(none, none, none, np.array([NO_EVIDENCE] + [0.0] * (1 + STRONGEST)))
+    model = ToxicityModel(none, none, np.array([NO_EVIDENCE] + [0.0] * (1 + STRONGEST)))
     n = {r["toxic"]: r["count"] for r in docs.select("doc_id").join(counted, "doc_id").groupBy("toxic").count().collect()}
     if len(n) < 2:
         return model
 
     labelled = F.broadcast(counted) if sum(n.values()) <= BROADCAST_ROWS else counted
     counts = staged(count_evidence(docs.select("doc_id", "text").join(labelled, "doc_id", "left")), "toxicity-counts")
-    telling = telling_expressions(counts, n[1], n[0]).toPandas()
-    model.expressions = Ratios(telling["key"].to_numpy(np.int64).view(np.uint64), telling["ratio"].to_numpy())
-    spelled = counts.where("letters").select("key", "toxic", "ordinary").toPandas()
-    windows = spelled["key"].to_numpy(np.int64).view(np.uint64)
-    model.seen, model.unseen = spelling_ratios(windows, [spelled[c].to_numpy() for c in ("toxic", "ordinary")])
+    found = [ratios(counts).toPandas() for ratios in (expression_ratios, letter_ratios)]
+    model.expressions, model.letters = (Ratios(f["key"].to_numpy(np.int64).view(np.uint64), f["ratio"].to_numpy()) for f in found)
 
     def examples(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

@@ -144,6 +144,54 @@ def labelled_texts(spark, toxic, ordinary):
     return docs, spark.createDataFrame([(i, c) for i, (_, c) in enumerate(rows)], "doc_id bigint, toxic int")
 
 
+def test_toxicity_ratios_equal_plain_kneser_ney(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "BEYOND_CHANCE", -1)  # all of them, not only the telling ones
+    docs, labels = labelled_texts(spark, ["drop dead", "Schlampe", "dead weight"], ["drop it", "garden", "ünlü garden"])
+    docs = docs.union(spark.createDataFrame([(90, "gardens deadline"), (91, None), (92, "")], docs.schema))
+    counts = toxicity.count_evidence(docs.join(labels, "doc_id", "left").coalesce(1))
+    words = [(re.findall(r"[^\W\d_]+", (r.text or "").lower()), r.toxic) for r in docs.join(labels, "doc_id", "left").collect()]
+
+    seen, pairs, letters = ({0: Counter(), 1: Counter(), None: Counter()} for _ in range(3))
+    for text, toxic in words:
+        seen[toxic].update(set(text))
+        pairs[toxic].update(set(zip(text, text[1:])))
+        for padded in ("\0" * 4 + w + " " for w in set(text)):
+            letters[toxic].update(padded[i : i + 5] for i in range(len(padded) - 4))
+
+    def share(of, event, among, shorter):
+        total, kinds = sum(of[e] for e in among), sum(of[e] > 0 for e in among)
+        return max(of[event] - 0.75, 0) / max(total, 1) + (0.75 * kinds / total if total else 1) * shorter
+
+    wanted = []
+    for table in (seen, pairs):
+        known = [e for e in table[0] | table[1] if table[0][e] + table[1][e] > 1]
+        total = sum(table[0][e] + table[1][e] for e in known)
+        for e in known:
+            shared = (table[0][e] + table[1][e]) / total
+            wanted.append(np.log(share(table[1], e, known, shared) / share(table[0], e, known, shared)))
+    got = [r.ratio for r in toxicity.expression_ratios(counts).collect()]
+    assert len(got) > 20 and np.allclose(sorted(got), sorted(wanted), atol=1e-9)
+
+    levels = {5: set(letters[0] | letters[1] | letters[None])}
+    continued = {}
+    for size in (4, 3, 2, 1):
+        continued[size] = Counter(longer[1:] for longer in levels[size + 1])
+        levels[size] = set(continued[size])
+
+    def beside(event):
+        return [e for e in levels[len(event)] if e[:-1] == event[:-1]]
+
+    def backoff(event):
+        return share(continued[len(event)], event, beside(event), backoff(event[1:]) if event[1:] else 1 / len(levels[1]))
+
+    wanted = {}
+    for e in letters[0] | letters[1]:
+        key = sum(ord(c) << 12 * (4 - i) for i, c in enumerate(e))
+        wanted[key] = np.log(share(letters[1], e, beside(e), backoff(e[1:])) / share(letters[0], e, beside(e), backoff(e[1:])))
+    got = {r.key: r.ratio for r in toxicity.letter_ratios(counts).collect() if r.key in wanted}
+    assert got.keys() == wanted.keys() and np.allclose([got[k] for k in wanted], list(wanted.values()))
+
+
 def test_toxicity_reads_whole_words_and_their_neighbours(spark):
     toxic = ["motherfucker", "Schlampe", "salope", "drop dead"]
     ordinary = ["mother", "Schlamm", "salopette", "drop it, a dead end"]
