@@ -11,6 +11,8 @@ all to the same length, which makes the largest inner product the smallest dista
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -155,7 +157,7 @@ def usable(vector: Column) -> Column:
 
 
 def nearest_neighbours(
-    rows: DataFrame, queries: DataFrame, k: int, shard_size: int = 8_000, query_block: int = 1_000, width: int = 200
+    rows: DataFrame, queries: DataFrame, k: int, shard_size: int = 8_000, query_block: int = 32_000, width: int = 200
 ) -> DataFrame:
     """The ``k`` rows found nearest to each query: query_id, rank, vec_id, score.
 
@@ -163,6 +165,9 @@ def nearest_neighbours(
     are vectors that are null, zero or hold a null or non-finite component.  A query's own id is no candidate.
     Equal vectors are one node of the graph with all their ids.  Scores are inner products in double precision;
     ties go to the smaller id.
+
+    A shard's graph goes once to each ``query_block`` queries, which weigh more than the graph, and they stream past
+    it.  So what is shuffled grows with queries times shards, and a task holds one graph and ``BATCH`` queries.
     """
     rows = rows.where(usable(F.col("embedding"))).select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
     queries = queries.where(usable(F.col("embedding"))).select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
@@ -198,19 +203,18 @@ def nearest_neighbours(
         "neighbour-graphs",
     )
 
-    def search(asked: pd.DataFrame, graph: pd.DataFrame) -> pd.DataFrame:
-        if asked.empty or graph.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": "int64", "vec_id": "int64"})
-        g = graph.iloc[0]
-        wanted = np.stack(asked["embedding"].to_numpy())
-        vectors = np.frombuffer(g["vectors"]).reshape(-1, wanted.shape[1])
+    def opened(g: pd.Series) -> tuple:
         ids, starts = np.frombuffer(g["ids"], np.int64), np.frombuffer(g["starts"], np.int64)
+        vectors = np.frombuffer(g["vectors"]).reshape(len(starts) - 1, -1)
         layers, at, flat = [], 0, np.frombuffer(g["links"], np.int32)
         for size in g["sizes"]:
             n = 2 * LINKS if size == len(vectors) else LINKS
             layers.append(flat[at : at + size * n].reshape(size, n))
             at += size * n
-        level = level_lengths(vectors)
+        return vectors, level_lengths(vectors), layers, ids, starts
+
+    def search(asked: pd.DataFrame, vectors, level, layers, ids, starts) -> pd.DataFrame:
+        wanted = np.stack(asked["embedding"].to_numpy())
         flat_queries = np.hstack([wanted, np.zeros((len(wanted), 1))]).astype(np.float32)
         entries = descend(level, layers[:-1], flat_queries)
         found, _ = search_layer(level, layers[-1], flat_queries, entries, max(width, 2 * k))
@@ -225,13 +229,26 @@ def nearest_neighbours(
                 parts += [(own, i, score) for i in ids[starts[node] : min(starts[node + 1], starts[node] + k + 1)] if i != own]
         return pd.DataFrame(parts, columns=["query_id", "vec_id", "score"])
 
+    def stream(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shard = graph = None
+        for frame in frames:
+            graphs_at = np.flatnonzero(frame["vectors"].notna())
+            for first, end in zip([0, *graphs_at], [*graphs_at, len(frame)]):
+                part = frame.iloc[first:end]
+                if first in graphs_at and len(part):
+                    shard, graph, part = part["shard"].iloc[0], opened(part.iloc[0]), part.iloc[1:]
+                part = part[part["shard"] == shard]  # a shard may have no vectors
+                for at in range(0, len(part), BATCH):
+                    yield search(part.iloc[at : at + BATCH], *graph)
+
     block = F.pmod(F.xxhash64("vec_id", F.lit("block")), F.lit(blocks)).cast("int")
     asked = queries.select("vec_id", "embedding", block.alias("block"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
     spread = graphs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     found = (
-        asked.groupBy("shard", "block")
-        .cogroup(spread.groupBy("shard", "block"))
-        .applyInPandas(search, "query_id bigint, vec_id bigint, score double")
+        spread.unionByName(asked, allowMissingColumns=True)
+        .repartition("shard", "block")
+        .sortWithinPartitions("shard", "block", F.col("vectors").isNull())
+        .mapInPandas(stream, "query_id bigint, vec_id bigint, score double")
     )
     rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

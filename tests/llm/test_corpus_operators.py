@@ -67,6 +67,12 @@ def test_neighbours_find_most_of_the_nearest(spark):
         assert np.allclose(scores[near["vec_id"]], near["score"])
         found += len(set(best) & set(near["vec_id"]))
     assert got["query_id"].nunique() == 75 and found >= 0.9 * 750
+    again = neighbours.nearest_neighbours(table, table.where("vec_id % 20 = 0"), k=10, shard_size=500, query_block=20).toPandas()
+    order = ["query_id", "rank"]
+    assert again.sort_values(order).reset_index(drop=True).equals(got.sort_values(order).reset_index(drop=True))
+    few = table.where("vec_id in (3, 5, 2000)")  # most shards stay empty
+    assert neighbours.nearest_neighbours(few, table.where("vec_id < 3"), k=10, shard_size=1).count() == 6
+    assert neighbours.nearest_neighbours(table.limit(0), table, k=10).count() == 0
 
 
 def test_packing_places_every_id_once_with_little_padding(spark, data_dir):
