@@ -149,16 +149,32 @@ def node_slices(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, "node bigint, slice bigint")
 
 
-def node_sets(docs: DataFrame, words_each: int) -> DataFrame:
-    """``node`` and its ``shingles`` as binary, for ``docs`` (node, text)."""
+def sets_of(docs: DataFrame, wanted: DataFrame, words_each: int, most_chunks: int = 4096) -> DataFrame:
+    """``node`` and its ``shingles`` as binary, for the documents in ``wanted`` (doc_id, node), each once.
+
+    Each task first leaves out documents by a Bloom filter of the wanted ids, so hardly any others are shuffled.
+    The filter has ``most_chunks`` chunks of 4 KB at most; when that is too few, more documents pass and are shuffled.
+    """
+    chunk_bits = 1 << 15
+    chunks = min(most_chunks, 1 + 16 * wanted.count() // chunk_bits)
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(chunks * chunk_bits))
+    filled = wanted.groupBy(F.floor(place / chunk_bits).alias("chunk")).agg(F.bitmap_construct_agg(place % chunk_bits).alias("bits"))
+    table = np.zeros((chunks, chunk_bits // 8), np.uint8)
+    for chunk, bits in filled.collect():
+        table[chunk] = np.frombuffer(bits, np.uint8)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
+        hashes, filter_bytes = WordHashes(), table.ravel()
         for frame in frames:
-            sets = [shingle_set(t, words_each, hashes).tobytes() for t in frame["text"]]
-            yield pd.DataFrame({"node": frame["node"], "shingles": sets})
+            at = frame["place"].to_numpy()
+            frame = frame[(filter_bytes[at >> 3] >> (at & 7)) & 1 == 1]
+            sets = [shingle_set(t, words_each, hashes) for t in frame["text"]]
+            nodes = np.array([_node(s) for s in sets], np.uint64).view(np.int64)
+            yield pd.DataFrame({"doc_id": frame["doc_id"].to_numpy(), "node": nodes, "shingles": [s.tobytes() for s in sets]})
 
-    return docs.select("node", "text").mapInPandas(run, "node bigint, shingles binary")
+    likely = docs.where("doc_id is not null").select("doc_id", "text", place.alias("place"))
+    sets = likely.mapInPandas(run, "doc_id bigint, node bigint, shingles binary")
+    return sets.join(wanted, ["doc_id", "node"]).dropDuplicates(["doc_id", "node"]).select("node", "shingles")
 
 
 def rare_shingles(sets: DataFrame, percent: int, most_frequent: int = 1 << 18) -> DataFrame:
@@ -291,11 +307,8 @@ def similar_groups(docs: DataFrame, words_each: int = 5, percent: int = 80) -> D
         .select("node")
         .distinct()
     )
-    # Once written, its size is known, and Spark sends it to all tasks instead of shuffling the texts where it is small.
     first = staged(known.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(met, "node"), "shingle-first")
-    # With doc_id among the keys, repeated rows go without another shuffle of the texts.
-    texts = docs.select("doc_id", "text").join(first, "doc_id").dropDuplicates(["doc_id", "node"])
-    sets = staged(node_sets(texts, words_each), "shingle-sets")
+    sets = staged(sets_of(docs, first, words_each), "shingle-sets")
 
     rare = staged(rare_shingles(sets, percent), "rare-shingles")
     # The set with the fewest rarer shingles of its own is the likeliest origin of the others.

@@ -38,6 +38,17 @@ def test_similar_groups_equal_comparing_all_pairs(spark):
     assert shingle_join.similar_groups(docs.limit(0)).count() == 0
 
 
+def test_sets_are_those_of_the_wanted_documents(spark):
+    rows = [(i, f"text number {i}") for i in range(3000)] + [(7, "text number 7"), (7, "another text"), (None, "text"), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    known = shingle_join.document_nodes(docs, 2).where("doc_id % 10 = 7 and n_shingles > 0").select("doc_id", "node").distinct()
+    wanted = known.where("doc_id > 7").unionByName(shingle_join.document_nodes(docs.where("text = 'text number 7'"), 2).select("doc_id", "node").distinct())
+    for chunks in (1, 4096):
+        got = shingle_join.sets_of(docs, wanted, 2, chunks).collect()
+        assert sorted(r.node for r in got) == sorted(r.node for r in wanted.collect()) and len(got) == 300
+        assert all(shingle_join._node(np.frombuffer(r.shingles, np.uint64)) == r.node % 2**64 for r in got)
+
+
 def test_similar_sets_share_a_slice():
     draw = np.random.default_rng(2)
     for percent in (80, 85):
