@@ -82,3 +82,11 @@ def test_apply_renames_one_hop_and_multiplies(spark):
     assert got == [("A", "B"), ("B", "C"), ("X", "Y"), ("X", "Z")]
     q2 = spark.createDataFrame([("X", "1", 0.0, 0.0, None, "h4")], "street string, number string, lat double, lon double, district string, hash string")
     assert [r.street for r in matching.apply_renames(q2, cw).collect()] == ["Y"]
+
+
+def test_deletion_keys_are_never_broadcast(spark):
+    names = spark.createDataFrame([("Oak street",), ("Elm street",), ("Oat street",)], "name string")
+    joined = matching.edit_distance_join(names, names, 2, self_join=True)
+    assert {tuple(r) for r in joined.collect()} == {("Oak street", "Oat street", 1)}
+    plan = joined._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "SortMergeJoin [key#" in plan
