@@ -1,3 +1,6 @@
+import math
+import random
+
 from streetwise import schemas
 from streetwise.operators import addresses as addr
 from streetwise.sources.addresses import split_records
@@ -63,3 +66,23 @@ def test_position_spread(spark):
     got = {r.street: (r.points, r.max_distance_m) for r in addr.duplicate_position_spread(located).collect()}
     assert got["T"] == (2, 0.0)
     assert got["S"][0] == 3 and abs(got["S"][1] - 71.47) < 0.1
+
+
+def test_position_spread_cuts_only_large_groups_to_hulls(spark, monkeypatch):
+    pick = random.Random(4)
+    rows = [(f"h{i}", pick.choice(["S", None]), str(i % 3), 30 + pick.random() / 100, 50 + pick.random() / 100, "D") for i in range(300)]
+    located = spark.createDataFrame(rows + [("x", "X", "1", 30.0, 50.0, "D")], LOC)
+
+    def spread(**limits):
+        return {(r.street, r.number): (r.points, round(r.max_distance_m, 6)) for r in addr.duplicate_position_spread(located, **limits).collect()}
+
+    in_buckets = spread(bucket_points=10)
+
+    def refuse(group):
+        raise AssertionError("a small group was handed over by itself")
+
+    monkeypatch.setattr(addr, "_hull_points", refuse)
+    assert len(in_buckets) == 6 and spread() == in_buckets
+    at = [(math.radians(r[3]), math.radians(r[4])) for r in rows if r[1:3] == ("S", "0")]
+    angle = max(math.acos(min(1, math.sin(b) * math.sin(d) + math.cos(b) * math.cos(d) * math.cos(a - c))) for a, b in at for c, d in at)
+    assert abs(in_buckets["S", "0"][1] - angle * addr.EARTH_RADIUS_M) < 0.5
