@@ -56,6 +56,7 @@ def term_stripes(docs: DataFrame, most_terms: int = 200_000) -> DataFrame:
         for batch in batches:
             for text, lang, source in zip(*(column.to_pylist() for column in batch.columns)):
                 terms = stripes[lang]
+                held += "" not in terms
                 terms.setdefault("", {})[source] = 0
                 for term, n in Counter(TERM.findall(text.translate(LOWER))).items():
                     stripe = terms.get(term)
