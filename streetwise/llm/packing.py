@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,19 +46,28 @@ def document_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int,
     A null or empty text is the end id alone.
     """
 
-    def pieces(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
         end = np.array([end_id], "<u4").tobytes()
-        for frame in frames:
-            rows = []
-            for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                ids, start = encoder.encode(text) + end, 0
-                for n in cut_lengths(len(ids) // 4, capacity, shortest_cut):
-                    rows.append((doc_id, start, n, zlib.crc32(ids[4 * start : 4 * (start + n)]), len(ids) // 4))
-                    start += n
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
-
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInPandas(pieces, PIECE_SCHEMA)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):  # few texts at a time stay in the processor's cache
+                part = batch.slice(at, 500)
+                n_pieces, starts, lengths, sums, sizes = [], [], [], [], []
+                for text in part.column("text").to_pylist():
+                    ids, start = encoder.encode(text) + end, 0
+                    cuts = cut_lengths(len(ids) // 4, capacity, shortest_cut)
+                    for n in cuts:
+                        starts.append(start)
+                        sums.append(zlib.crc32(ids[4 * start : 4 * (start + n)]))
+                        start += n
+                    lengths += cuts
+                    n_pieces.append(len(cuts))
+                    sizes.append(start)
+                rows = pa.array(np.repeat(np.arange(len(sizes)), n_pieces))
+                columns = [part.column("doc_id").take(rows), *(pa.array(c, pa.int64()) for c in (starts, lengths, sums)), pa.array(sizes, pa.int64()).take(rows)]
+                yield pa.record_batch(columns, names=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(pieces, PIECE_SCHEMA)
 
 
 def pack_worker(pieces: Iterator[tuple], capacity: int) -> Iterator[list[tuple]]:

@@ -12,7 +12,9 @@ class WordEncoder(dict):
 
     The vocabulary drops white space and never merges across it, so the ids of a
     text are the ids of its space-separated words in order.  Natural text repeats
-    its words, which makes a lookup per word far cheaper than encoding it again.
+    its words, which makes a lookup per word far cheaper than encoding it again.  The
+    vocabulary also lower-cases, and splits points and commas from letters and digits, so a
+    new ASCII spelling of a known word is looked up too.
     About ``memory`` words are remembered.
     """
 
@@ -28,7 +30,14 @@ class WordEncoder(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.memory:
             self.clear()
-        ids = self[word] = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        plain = word.rstrip(".,")
+        if plain != word and plain[-1:].isascii() and plain[-1:].isalnum():
+            ids = self[plain] + self[word[len(plain) :]]
+        elif word.isascii() and word != word.lower():
+            ids = self[word.lower()]
+        else:
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        self[word] = ids
         return ids
 
     def encode(self, text: str | None) -> bytes:

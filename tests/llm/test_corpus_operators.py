@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 import numpy as np
 
 from streetwise.llm import neighbours, packing, revisits, shingle_join
-from streetwise.llm.word_tokens import default_tokenizer
+from streetwise.llm.word_tokens import WordEncoder, default_tokenizer
 
 
 def test_similar_groups_equal_comparing_all_pairs(spark):
@@ -121,3 +121,15 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert merged[5] == {"etag": '"0"', "content-length": "3"}
     assert revisits.with_bodies(revisits.resolve_revisits(table), table).where("body = 'page'").count() == sum(o == "resolved" for o, _ in expected.values())
     assert revisits.resolve_revisits(table.limit(0)).count() == 0
+
+
+def test_word_encoder_reuses_known_words_for_new_spellings():
+    encoder = WordEncoder(default_tokenizer())
+    pick = random.Random(1)
+    # Words made up for this test, with letters whose case or accents could change how points are split off.
+    words = ["".join(pick.choices("aZé.,'sSt1²ΣİĶ\u0301中_-٣ª", k=pick.randint(1, 7))) for _ in range(5000)]
+    for word in [*words, "Cat", ".,", "don'T."]:
+        assert list(np.frombuffer(encoder.encode(word), "<u4")) == encoder.tokenizer.encode(word, add_special_tokens=False).ids
+    known = encoder.encode("cat .,")
+    encoder.tokenizer = None
+    assert encoder.encode("CAT.,") == encoder.encode("cAt.,") == known
