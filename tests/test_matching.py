@@ -2,7 +2,7 @@ import itertools
 import random
 
 from streetwise import schemas
-from streetwise.operators import matching
+from streetwise.operators import addresses, gazetteer, matching
 
 STREETS = "street string, district string"
 
@@ -90,3 +90,29 @@ def test_deletion_keys_are_never_broadcast(spark):
     assert {tuple(r) for r in joined.collect()} == {("Oak street", "Oat street", 1)}
     plan = joined._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert "SortMergeJoin [key#" in plan
+
+
+def test_growing_tables_are_never_broadcast(spark):
+    renames = spark.sql("select * from values ('D0', 'Oak', 'Elm'), ('D0', 'Fir', 'Ash') as t(district, old_name, name)")
+    points = spark.sql("select * from values ('h1', 'Oak', '1', 1.0D, 2.0D, 'D0'), ('h2', 'Fig', '2', 1.0D, 2.0D, 'D0') as t(hash, street, number, lon, lat, district)")
+    pairs = spark.sql("select * from values ('Fir', 'Fig', 1) as t(old_name, street, distance)")
+    crosswalk = spark.sql("select * from values ('D0', 'Oak', 'Oak', 'Elm', 0) as t(district, street, old_name, new_name, tier)")
+    catalog = spark.sql("select * from values ('Elm', 'Elm', 'r', 'e', 'Oak') as t(street, name, name_ru, name_en, old_name)")
+    rules = spark.sql("select 'manual_match' as kind, 1 as tier, 'Fir' as old_name, 'Fig' as new_name")
+    renamed = matching.apply_renames(points, crosswalk)
+    keyed = gazetteer.key_addresses(renamed, catalog)
+    joined = {
+        "pairs": (matching.edit_distance_pairs(renames, points), 0),
+        "exact": (matching.match_exact(renames, points), 0),
+        "distance": (matching.match_distance(renames, points, pairs, crosswalk, rules, 1), 1),
+        "manual": (matching.match_manual(renames, points, rules, crosswalk), 1),
+        "unmatched": (matching.unmatched_renames(renames, crosswalk), 0),
+        "renamed": (renamed, 0),
+        "catalog": (gazetteer.street_catalog(renamed, catalog, renames), 0),
+        "gazetteer": (gazetteer.build_gazetteer(keyed, catalog), 0),
+        "clean": (addresses.clean_addresses(points, points.where("number = '2'")), 0),
+    }
+    # only the curators' rules, a short list, may be sent to every task
+    found = {name: df._jdf.queryExecution().executedPlan().toString().count("BroadcastHashJoin") for name, (df, _) in joined.items()}
+    assert all(found[name] <= most for name, (_, most) in joined.items()), found
+    assert [(r.key, r.houses[0].number) for r in joined["gazetteer"][0].collect()] == [("Elm (D0)", "1")]
