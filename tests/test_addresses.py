@@ -86,3 +86,13 @@ def test_position_spread_cuts_only_large_groups_to_hulls(spark, monkeypatch):
     at = [(math.radians(r[3]), math.radians(r[4])) for r in rows if r[1:3] == ("S", "0")]
     angle = max(math.acos(min(1, math.sin(b) * math.sin(d) + math.cos(b) * math.cos(d) * math.cos(a - c))) for a, b in at for c, d in at)
     assert abs(in_buckets["S", "0"][1] - angle * addr.EARTH_RADIUS_M) < 0.5
+
+
+def test_homonyms_are_never_broadcast(spark):
+    clean = spark.sql("select * from values ('h1', 'Oak', '1', 1.0D, 2.0D, 'D0'), ('h2', 'Fig', '2', 1.0D, 2.0D, 'D1') as t(hash, street, number, lon, lat, district)")
+    homonyms = spark.sql("select * from values ('Oak', 2L, 1L), ('Elm', 2L, 1L) as t(street, districts, numbers)")
+    rules = spark.sql("select * from values ('override_district', 'Oak', 'D0', 'D2'), ('override_district', 'Elm', 'D0', 'D2') as t(kind, street, district, other_district)")
+    got = addr.qualify_addresses(clean, homonyms, rules)
+    # only the curators' rules, a short list, may be sent to every task
+    assert got._jdf.queryExecution().executedPlan().toString().count("BroadcastHashJoin") <= 1
+    assert sorted((r.hash, r.district) for r in got.collect()) == [("h1", "D2"), ("h2", None)]
