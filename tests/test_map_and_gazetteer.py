@@ -4,6 +4,7 @@ import math
 
 from streetwise import schemas
 from streetwise.operators import houses, osm_streets
+from streetwise.session import stage
 
 GAZETTEER = [
     ("Мала", ("Мала", None, None, None, None), [("1", 50.0, 30.0), ("2", 50.001, 30.0)]),
@@ -75,6 +76,20 @@ def test_map_houses_are_kept_checked_questioned_or_added(spark):
     assert shares == {"Мала": (2, 2, 1.0), "Шкільна (A)": (1, 1, 1.0), "Шкільна (B)": (2, 1, 0.5)}
 
 
+def written(spark, out_dir):
+    """The gazetteer and one map house as written tables, which are small enough for a broadcast."""
+    nodes = spark.createDataFrame([node(1, 30.0, 50.0, "Мала", "1")], schemas.OSM_NODES)
+    return stage(spark, f"{out_dir}/gazetteer", lambda: spark.createDataFrame(GAZETTEER, schemas.GAZETTEER)), stage(spark, f"{out_dir}/nodes", lambda: nodes)
+
+
+def joins_by_broadcast(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("BroadcastHashJoin")
+
+
+def test_map_houses_are_not_broadcast_to_measure_coverage(spark, out_dir):
+    assert joins_by_broadcast(houses.osm_house_coverage(*written(spark, out_dir))) == 0
+
+
 def test_districts_are_linked_by_a_street_that_crosses_their_border(spark):
     def square(x):
         corners = [(x, 0.0), (x + 1.0, 0.0), (x + 1.0, 1.0), (x, 1.0), (x, 0.0)]
