@@ -3,7 +3,7 @@
 import math
 
 from streetwise import schemas
-from streetwise.operators import houses, osm_streets
+from streetwise.operators import houses, osm_streets, quality
 from streetwise.session import stage
 
 GAZETTEER = [
@@ -90,6 +90,11 @@ def test_map_houses_are_not_broadcast_to_measure_coverage(spark, out_dir):
     assert joins_by_broadcast(houses.osm_house_coverage(*written(spark, out_dir))) == 0
 
 
+def test_map_houses_are_not_broadcast_to_find_missing_ones(spark, out_dir):
+    missing = quality.osm_missing_house_numbers(*written(spark, out_dir))
+    assert joins_by_broadcast(missing) == 0 and missing.count() == 4
+
+
 def test_districts_are_linked_by_a_street_that_crosses_their_border(spark):
     def square(x):
         corners = [(x, 0.0), (x + 1.0, 0.0), (x + 1.0, 1.0), (x, 1.0), (x, 0.0)]
