@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from streetwise import schemas
 from streetwise.plans import jobs
-from streetwise.plans.incremental import address_table, arrival_days, committed_days, upsert_daily
-from streetwise.session import committed_table
+from streetwise.plans.incremental import address_table, arrival_days, committed_days, gazetteer_changes, upsert_daily
+from streetwise.session import committed_table, write_committed
 from streetwise.sources import export
 from streetwise.sources.addresses import valid_addresses
 from streetwise.sources.tables import Sources, read_input
@@ -122,3 +122,19 @@ def test_csv_keeps_outer_spaces(spark, out_dir):
     rows = [("X вулиця ",), (" район",), ('a "b", c',)]
     export.write_csv(spark.createDataFrame(rows, "street string"), f"{out_dir}/csv")
     assert sorted(tuple(r) for r in export.read_csv(spark, f"{out_dir}/csv", "street string").collect()) == sorted(rows)
+
+
+def test_gazetteer_changes_broadcast_neither_gazetteer(spark, out_dir):
+    def gazetteer(name, houses):
+        rows = [(key, (key, None, None, None, None), [(number, 0.0, 0.0)]) for key, number in houses.items()]
+        return committed(f"{out_dir}/{name}", spark.createDataFrame(rows, schemas.GAZETTEER))
+
+    def committed(path, df):
+        write_committed(df, path)
+        return committed_table(spark, path)
+
+    old = gazetteer("old", {"Oak": "1", "Elm": "1", "Fir": "1"})
+    published = committed(f"{out_dir}/published", gazetteer_changes(old, old.limit(0).withColumn("content", F.lit("")), "1"))
+    changes = gazetteer_changes(gazetteer("new", {"Oak": "1", "Elm": "2", "Ash": "1"}), published, "2")
+    assert "BroadcastHashJoin" not in changes._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.key, r.op) for r in changes.collect()) == [("Ash", "upsert"), ("Elm", "upsert"), ("Fir", "delete")]
