@@ -6,6 +6,7 @@ from streetwise import schemas
 from streetwise.operators import search
 from streetwise.plans.conflation import Conflation
 from streetwise.plans.geocoding import Geocoding
+from streetwise.session import stage
 
 
 def lev(a, b):
@@ -130,3 +131,30 @@ def test_substring_and_prefix(spark):
     assert sub == [(1, "Шкільна вулиця"), (2, "Ab (C)"), (2, "Шкільна вулиця"), (4, "Ab (C)"), (5, "Шкільна вулиця")]
     pre = sorted((r.query_id, r.title) for r in search.search_prefix(req, gaz).collect())
     assert pre == [(5, "Шкільна вулиця"), (6, "Ab (C)")]
+
+
+def written(spark, out_dir):
+    """Requests and a gazetteer as written tables, which are small enough for a broadcast."""
+    alt = lambda name: (name, None, None, None, None)
+    gaz = [(name, alt(name), [("1", 0.0, 0.0)]) for name in ("Oak street", "Elm street", "Fir street", "Oak lane")]
+    req = [(i, text, None, None, None) for i, text in enumerate(["oak street", "elm", "street", "fir lane"])]
+    return (
+        stage(spark, f"{out_dir}/requests", lambda: spark.createDataFrame(req, schemas.GEOCODE_REQUESTS)),
+        stage(spark, f"{out_dir}/gazetteer", lambda: spark.createDataFrame(gaz, schemas.GAZETTEER)),
+    )
+
+
+def broadcasts(df):
+    return [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "BroadcastHashJoin" in line]
+
+
+def test_token_votes_broadcast_only_frequent_tokens(spark, out_dir):
+    req, gaz = written(spark, out_dir)
+    index = stage(spark, f"{out_dir}/index", lambda: search.build_search_index(gaz))
+    pairs = search.token_pairs(req, index)
+    assert broadcasts(pairs) == []
+    found = search.search_token_votes(req, index, hot_keys=2, pairs=stage(spark, f"{out_dir}/pairs", lambda: pairs))
+    # the list of frequent tokens filters others; the few sets of them that keys hold are joined once
+    assert len([line for line in broadcasts(found) if "LeftSemi" not in line and "LeftAnti" not in line]) <= 1
+    plain = search.search_token_votes(req, index, hot_keys=100)
+    assert {(r.query_id, r.key): r.score for r in found.collect()} == pytest.approx({(r.query_id, r.key): r.score for r in plain.collect()})
