@@ -148,6 +148,12 @@ def broadcasts(df):
     return [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "BroadcastHashJoin" in line]
 
 
+def test_prefix_search_broadcasts_neither_titles_nor_requests(spark, out_dir):
+    found = search.search_prefix(*written(spark, out_dir))
+    assert broadcasts(found) == []
+    assert sorted(map(tuple, found.collect())) == [(0, "Oak street"), (1, "Elm street")]
+
+
 def test_token_votes_broadcast_only_frequent_tokens(spark, out_dir):
     req, gaz = written(spark, out_dir)
     index = stage(spark, f"{out_dir}/index", lambda: search.build_search_index(gaz))
